@@ -95,7 +95,10 @@ def _first_failure(checks: list[tuple[str, Column]], parsed_ok: Column) -> Colum
 def _parsed(lines: DataFrame, fields: list[str], line_col: str) -> tuple[DataFrame, Column]:
     j = F.from_json(F.col(line_col), _variant_struct(fields),
                     {"columnNameOfCorruptRecord": _CORRUPT})
-    out = lines.withColumn("_j", j)
+    # The parsed struct is produced by a one-element generator.  Filters on the
+    # validation result cannot be pushed below a generator, so Catalyst never
+    # copies the JSON parse into each field test: every line is parsed once.
+    out = lines.select("*", F.explode(F.array(j)).alias("_j"))
     parsed_ok = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
     return out, parsed_ok
 
