@@ -52,8 +52,12 @@ def ingest_post_feed(lines: DataFrame, table_path: str, quarantine_path: str) ->
     """
     parsed = parse_post_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
-        valid_posts(parsed).write.mode("overwrite").partitionBy("createdDay").parquet(table_path)
-        rejected_post_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+        # Rebalancing on the partition column lets adaptive execution cut each day
+        # into right-sized files (splitting a busy day, merging quiet ones) instead
+        # of every task writing a small file into every day it happens to touch.
+        (valid_posts(parsed).hint("rebalance", "createdDay")
+         .write.mode("overwrite").partitionBy("createdDay").parquet(table_path))
+        rejected_post_lines(parsed).hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
     finally:
         parsed.unpersist()
 
@@ -62,8 +66,8 @@ def ingest_account_feed(lines: DataFrame, table_path: str, quarantine_path: str)
     """Parse account lines once; write valid accounts and the quarantine."""
     parsed = parse_account_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
-        valid_accounts(parsed).write.mode("overwrite").parquet(table_path)
-        rejected_account_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+        valid_accounts(parsed).hint("rebalance").write.mode("overwrite").parquet(table_path)
+        rejected_account_lines(parsed).hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
     finally:
         parsed.unpersist()
 
