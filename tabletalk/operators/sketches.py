@@ -1,8 +1,13 @@
 """Approximate and distribution summaries.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), a mergeable
-sketch with partial aggregation, so memory per group is fixed however hot the
-group is.  Quantiles are computed from a value histogram: posts are reduced to
+Distinct tags per month use HyperLogLog++ (``approx_count_distinct``), a
+mergeable sketch with partial aggregation, so memory per group is fixed however
+hot the group is; months hold hundreds of tags or more, where its error is far
+inside a 5% bound.  Distinct authors per tag are counted exactly: most tags have
+a handful of authors, and there a single sketch-register collision is already
+more than 5% of the answer.  The exact count is a two-phase aggregate (distinct
+(tag, author) pairs first, reduced map-side, then a count per tag), so a hot
+tag still never gathers its rows in one task.  Quantiles are computed from a value histogram: posts are reduced to
 (value, weight) pairs per group, and a running sum over the sorted distinct
 values finds each quantile's value.  That is exact, needs memory in the number
 of distinct values rather than rows, and handles the weights that a join with
@@ -19,8 +24,8 @@ from pyspark.sql import functions as F
 from tabletalk.functions.numbers import engagement
 from tabletalk.operators.posts import distinct_lower_tags
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (2^16 registers).
+DISTINCT_RSD = 0.004
 
 
 def approx_distinct_tags_per_month(posts: DataFrame) -> DataFrame:
@@ -31,9 +36,8 @@ def approx_distinct_tags_per_month(posts: DataFrame) -> DataFrame:
 
 
 def approx_distinct_authors_per_tag(posts: DataFrame) -> DataFrame:
-    tags = posts.select("userID", F.explode(distinct_lower_tags()).alias("hashTag"))
-    return tags.groupBy("hashTag").agg(
-        F.approx_count_distinct("userID", DISTINCT_RSD).cast("double").alias("authors"))
+    pairs = posts.select(F.explode(distinct_lower_tags()).alias("hashTag"), "userID").distinct()
+    return pairs.groupBy("hashTag").agg(F.count(F.lit(1)).cast("double").alias("authors"))
 
 
 def heavy_hashtags(counts: DataFrame, share: float) -> DataFrame:

@@ -237,3 +237,14 @@ def approx_engagement_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.engagement_quantiles(counted_posts(posts), accounts)
 
 
+
+
+APPROX_ENGAGEMENT_QUANTILES_SQL = "WITH " + COUNTED_POSTS_CTE + """,
+j AS (SELECT a.userType, c.engagement AS v FROM counted c JOIN gamer_accounts a ON a.screenName = c.userName),
+r AS (SELECT userType, v, row_number() OVER (PARTITION BY userType ORDER BY v) AS rn,
+             count(*) OVER (PARTITION BY userType) AS n FROM j)
+SELECT userType, max(n) AS posts,
+       max(CASE WHEN rn = ceil(CAST(0.5 AS DECIMAL(4, 2)) * n) THEN v END) AS p50,
+       max(CASE WHEN rn = ceil(CAST(0.9 AS DECIMAL(4, 2)) * n) THEN v END) AS p90,
+       max(CASE WHEN rn = ceil(CAST(0.99 AS DECIMAL(4, 2)) * n) THEN v END) AS p99
+FROM r GROUP BY userType"""

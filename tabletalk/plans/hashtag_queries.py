@@ -217,6 +217,17 @@ def approx_distinct_authors_per_tag(spark: SparkSession, root: str) -> DataFrame
     return sketches.approx_distinct_authors_per_tag(counted_posts(read_table(spark, root, "posts")))
 
 
+APPROX_DISTINCT_AUTHORS_PER_TAG_SQL = "WITH " + COUNTED_POSTS_CTE + """
+SELECT hashTag, CAST(count(DISTINCT userID) AS DOUBLE) AS authors
+FROM (SELECT userID, unnest(list_distinct(list_transform(hashTags, lambda x: lower(x)))) AS hashTag FROM counted)
+GROUP BY hashTag"""
+
+
 def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
     counts = tags_op.hashtag_counts(counted_posts(read_table(spark, root, "posts")))
     return sketches.heavy_hashtags(counts, HEAVY_SHARE)
+
+
+APPROX_TOP_HASHTAGS_SQL = "WITH " + COUNTED_POSTS_CTE + """,
+tc AS (SELECT t AS hashTag, count(*) AS c FROM (SELECT unnest(hashTags) AS t FROM counted) GROUP BY t)
+SELECT hashTag, c AS estimate FROM tc WHERE c >= 0.001 * (SELECT sum(c) FROM tc)"""
