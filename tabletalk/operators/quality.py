@@ -17,8 +17,11 @@ def duplicate_posts(posts: DataFrame) -> DataFrame:
 
     Identical rows are collapsed first (grouping treats null as equal to null
     and compares arrays element by element), then versions are counted per id.
+    Rows are clustered by id once: that partitioning already satisfies both
+    groupings, so full rows cross the network a single time.
     """
-    versions = posts.groupBy(*POST_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = (posts.repartition("statusID").groupBy(*POST_FIELDS)
+                .agg(F.count(F.lit(1)).alias("_copies")))
     return (versions.groupBy("statusID")
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("variants"),
                  F.max("retweetCount").alias("max_retweetCount"),
@@ -28,7 +31,8 @@ def duplicate_posts(posts: DataFrame) -> DataFrame:
 
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     """Account ids listed more than once: copies, distinct versions, distinct handles."""
-    versions = accounts.groupBy(*ACCOUNT_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = (accounts.repartition("twitterID").groupBy(*ACCOUNT_FIELDS)
+                .agg(F.count(F.lit(1)).alias("_copies")))
     return (versions.groupBy("twitterID")
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("variants"),
                  F.countDistinct("screenName").alias("handles"))
