@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from tabletalk.operators.posts import counted_posts
 from tabletalk.plans import reports
+from tabletalk.plans.hashtag_queries import HASHTAG_DAILY_COUNTS_SQL
 from tabletalk.plans.sinks import read_json_lines, report_path, term_slug, write_json_lines
+from tabletalk.plans.sql_common import (ACCOUNT_LINES_CTE, COUNTED_POSTS_CTE, INGESTED_POSTS_CTE,
+                                       POST_LINES_CTE)
 from tabletalk.schemas import (ACCOUNT_FIELDS, ACCOUNT_SCHEMA, DEFAULT_END, DEFAULT_N, DEFAULT_START,
                                DEFAULT_TAG, DEFAULT_TERM, INGESTED_ACCOUNT_SCHEMA, POST_DERIVED_SCHEMA,
                                POST_FIELDS, REJECT_SCHEMA)
@@ -103,12 +106,35 @@ def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested_posts(spark, f"{out}/posts")
 
 
+INGEST_POSTS_SQL = "WITH " + INGESTED_POSTS_CTE + """
+SELECT statusID, userID, userName, retweetCount, favoriteCount, filteredText, geoLat, geoLon, createdDate,
+       hashTags, createdAt, CAST(createdAt AS DATE) AS createdDay, strftime(createdAt, '%Y.%m.%d') AS shortDate,
+       CAST(year(createdAt) AS INT) AS year, CAST(month(createdAt) AS INT) AS month,
+       CAST(day(createdAt) AS INT) AS day, file_name, line_no
+FROM ingested"""
+
+
 def ingest_accounts(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "ingest-accounts")
     ingest_account_feed(read_feed(spark, root, "profile_lines"), f"{out}/accounts", f"{out}/quarantine")
     return read_ingested_accounts(spark, f"{out}/accounts")
 
 
+INGEST_ACCOUNTS_SQL = "WITH " + ACCOUNT_LINES_CTE + r"""
+SELECT CAST(json_extract_string(line, '$.twitterID') AS BIGINT) AS twitterID,
+       coalesce(json_extract_string(line, '$.userName'), 'Not Parseable') AS userName,
+       json_extract_string(line, '$.screenName') AS screenName,
+       CAST(json_extract_string(line, '$.followersCount') AS INTEGER) AS followersCount,
+       CAST(json_extract_string(line, '$.friendsCount') AS INTEGER) AS friendsCount,
+       CAST(json_extract_string(line, '$.statusesCount') AS INTEGER) AS statusesCount,
+       json_extract_string(line, '$.userType') AS userType,
+       CASE WHEN json_extract_string(line, '$.location') IS NULL THEN 'Not Parseable'
+            ELSE regexp_replace(json_extract_string(line, '$.location'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+       END AS location,
+       file_name, line_no
+FROM account_lines WHERE reason IS NULL"""
+
+
 def rejected_lines_of(profile_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
     """Every rejected line of both feeds: source, file_name, line_no, line, reason."""
     return (rejected_account_lines(parse_account_lines(profile_lines))
@@ -123,6 +149,12 @@ def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_quarantine(spark, out)
 
 
+REJECTED_LINES_SQL = "WITH " + POST_LINES_CTE + ", " + ACCOUNT_LINES_CTE + """
+SELECT 'account' AS source, file_name, line_no, line, reason FROM account_lines WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'post', file_name, line_no, line, reason FROM post_lines WHERE reason IS NOT NULL"""
+
+
 def rejected_reason_counts_of(profile_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
     """Lines per (source, reason), with reason 'valid' for accepted lines."""
     acc = parse_account_lines(profile_lines).select(F.lit("account").alias("source"), "reason")
@@ -137,6 +169,13 @@ def rejected_reason_counts(spark: SparkSession, root: str) -> DataFrame:
                                      read_feed(spark, root, "status_lines"))
 
 
+REJECTED_REASON_COUNTS_SQL = "WITH " + POST_LINES_CTE + ", " + ACCOUNT_LINES_CTE + """
+SELECT 'account' AS source, coalesce(reason, 'valid') AS reason, count(*) AS lines
+FROM account_lines GROUP BY ALL
+UNION ALL
+SELECT 'post', coalesce(reason, 'valid'), count(*) FROM post_lines GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------------------
 # exports and round trips
 
@@ -159,6 +198,12 @@ def export_posts(spark: SparkSession, root: str) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*POST_FIELDS)
 
 
+EXPORT_POSTS_SQL = "WITH " + COUNTED_POSTS_CTE + """
+SELECT statusID, userID, userName, retweetCount, favoriteCount, filteredText, geoLat, geoLon, createdDate,
+       hashTags
+FROM counted"""
+
+
 def export_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Export accounts, then read the written lines back with the eight-field schema."""
     out = new_run_folder(spark, "export-accounts")
@@ -166,6 +211,11 @@ def export_accounts(spark: SparkSession, root: str) -> DataFrame:
     return read_json_lines(spark, out, ACCOUNT_SCHEMA)
 
 
+EXPORT_ACCOUNTS_SQL = """
+SELECT twitterID, userName, screenName, followersCount, friendsCount, statusesCount, userType, location
+FROM gamer_accounts"""
+
+
 def report_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily tag report under its keyed folder and read it back."""
     out = new_run_folder(spark, "reports")
@@ -177,6 +227,10 @@ def report_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_json_lines(spark, path, REPORT_SCHEMAS["query4"])
 
 
+# The folder read back holds exactly the daily tag report.
+REPORT_ROUND_TRIP_SQL = HASHTAG_DAILY_COUNTS_SQL
+
+
 def build_status_texts(spark: SparkSession, root: str) -> DataFrame:
     return decode_status_texts(read_table(spark, root, "lookup_replies"))
 

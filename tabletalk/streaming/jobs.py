@@ -145,7 +145,8 @@ def start_top_hashtag_counts(lines: DataFrame, counts_path: str, checkpoint_path
     """Running occurrences per exact tag, each post counted through one delivery.
 
     Re-deliveries may come days later, so the id set is kept for the whole
-    feed, in the RocksDB state store (on local disk, checkpointed), not in memory.
+    feed; sessions from ``build_session`` keep it in the RocksDB state store
+    (on local disk, checkpointed) rather than in executor memory.
     """
     accepted = parse_post_lines(lines).filter(F.col("reason").isNull())
     unique = accepted.dropDuplicates(["statusID"])
