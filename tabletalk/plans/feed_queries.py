@@ -235,6 +235,26 @@ def build_status_texts(spark: SparkSession, root: str) -> DataFrame:
     return decode_status_texts(read_table(spark, root, "lookup_replies"))
 
 
+# Stored lookup replies decoded: the first array element's integer id and text.
+STATUS_TEXTS_CTE = """
+lr AS (
+  SELECT body, CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS is_arr
+  FROM lookup_replies
+),
+status_texts AS (
+  SELECT CAST(json_extract_string(body, '$[0].id') AS BIGINT) AS statusID,
+         min(json_extract_string(body, '$[0].text')) AS statusText
+  FROM lr
+  WHERE is_arr AND json_type(body, '$[0]') = 'OBJECT'
+    AND json_type(body, '$[0].id') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract_string(body, '$[0].id') AS BIGINT) IS NOT NULL
+    AND json_type(body, '$[0].text') = 'VARCHAR'
+  GROUP BY 1
+)"""
+
+BUILD_STATUS_TEXTS_SQL = "WITH " + STATUS_TEXTS_CTE + " SELECT statusID, statusText FROM status_texts"
+
+
 # ---------------------------------------------------------------------------
 # the batch job
 

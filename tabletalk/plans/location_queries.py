@@ -154,3 +154,30 @@ def place_alias_closure(spark: SparkSession, root: str) -> DataFrame:
 
 def build_gazetteer(spark: SparkSession, root: str) -> DataFrame:
     return decode_gazetteer(read_table(spark, root, "geocoder_replies"))
+
+
+BUILD_GAZETTEER_SQL = """
+WITH r AS (
+  SELECT query, body, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj
+  FROM geocoder_replies
+),
+usable AS (
+  SELECT query,
+         json_extract_string(body, '$.results[0].formatted_address') AS address,
+         CAST(json_extract(body, '$.results[0].geometry.location.lat') AS DOUBLE) AS geoLat,
+         CAST(json_extract(body, '$.results[0].geometry.location.lng') AS DOUBLE) AS geoLon
+  FROM r
+  WHERE is_obj AND json_type(body, '$.status') = 'VARCHAR' AND upper(json_extract_string(body, '$.status')) = 'OK'
+    AND json_type(body, '$.results[0].formatted_address') = 'VARCHAR'
+    AND json_type(body, '$.results[0].geometry.location.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(body, '$.results[0].geometry.location.lng') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+),
+by_query AS (
+  SELECT query, min((address, geoLat, geoLon)) AS hit FROM usable GROUP BY query
+),
+flat AS (SELECT query, hit[1] AS address, hit[2] AS geoLat, hit[3] AS geoLon FROM by_query)
+SELECT query, address, geoLat, geoLon FROM flat
+UNION ALL
+SELECT address, address, c[1], c[2] FROM (
+  SELECT address, min((geoLat, geoLon)) AS c FROM flat GROUP BY address)
+WHERE address NOT IN (SELECT query FROM flat)"""

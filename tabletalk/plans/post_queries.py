@@ -221,3 +221,29 @@ def hydrated_mentions_of(posts: DataFrame, lookup_replies: DataFrame, term: str
 
 def hydrated_mentions(spark: SparkSession, root: str) -> DataFrame:
     return hydrated_mentions_of(_posts(spark, root), read_table(spark, root, "lookup_replies"))
+
+
+HYDRATED_MENTIONS_SQL = "WITH " + COUNTED_POSTS_CTE + """,
+lr AS (
+  SELECT body, CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS is_arr
+  FROM lookup_replies
+),
+status_texts AS (
+  SELECT CAST(json_extract_string(body, '$[0].id') AS BIGINT) AS statusID,
+         min(json_extract_string(body, '$[0].text')) AS statusText
+  FROM lr
+  WHERE is_arr AND json_type(body, '$[0]') = 'OBJECT' AND json_type(body, '$[0].id') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract_string(body, '$[0].id') AS BIGINT) IS NOT NULL
+    AND json_type(body, '$[0].text') = 'VARCHAR'
+  GROUP BY 1
+),
+latest AS (
+  SELECT userName, statusID, createdDate FROM counted
+  WHERE lower(filteredText) LIKE '%' || lower('Terraforming Mars') || '%'
+  ORDER BY createdDate DESC, statusID DESC LIMIT 20
+)
+SELECT l.userName, l.statusID, l.createdDate,
+       coalesce(s.statusText, 'https://publish.twitter.com/oembed?url=https://twitter.com/' || l.userName
+                || '/status/' || CAST(l.statusID AS VARCHAR)) AS statusText
+FROM latest l LEFT JOIN status_texts s ON s.statusID = l.statusID
+ORDER BY l.createdDate DESC, l.statusID DESC"""
