@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabletalk.operators.posts import counted_posts
 from tabletalk.plans import reports
-from tabletalk.plans.hashtag_queries import HASHTAG_DAILY_COUNTS_SQL
+from tabletalk.plans import hashtag_queries
 from tabletalk.plans.sinks import read_json_lines, report_path, term_slug, write_json_lines
 from tabletalk.plans.sql_common import (ACCOUNT_LINES_CTE, COUNTED_POSTS_CTE, INGESTED_POSTS_CTE,
                                        POST_LINES_CTE)
@@ -228,7 +228,7 @@ def report_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The folder read back holds exactly the daily tag report.
-REPORT_ROUND_TRIP_SQL = HASHTAG_DAILY_COUNTS_SQL
+REPORT_ROUND_TRIP_SQL = hashtag_queries.HASHTAG_DAILY_COUNTS_SQL
 
 
 def build_status_texts(spark: SparkSession, root: str) -> DataFrame:

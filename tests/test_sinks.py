@@ -1,3 +1,5 @@
+import pathlib
+
 import pytest
 
 from tabletalk.plans.sinks import (escape_segment, read_json_lines, report_path, term_slug,
@@ -35,7 +37,7 @@ def test_nulls_and_quotes_survive(spark, scratch):
     # a made-up location holding a quote, a backslash and a newline
     rows = [('Town "A"\\\n', None), (None, 3)]
     write_json_lines(spark.createDataFrame(rows, SCHEMA), scratch + "/r")
-    with open(next(__import__("pathlib").Path(scratch, "r").glob("part-*.json"))) as fh:
-        assert '"count":null' in fh.read()
+    text = "".join(p.read_text() for p in pathlib.Path(scratch, "r").glob("part-*.json"))
+    assert '"count":null' in text
     back = {tuple(r) for r in read_json_lines(spark, scratch + "/r", SCHEMA).collect()}
     assert back == set(rows)
