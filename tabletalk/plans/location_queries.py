@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabletalk.operators import locations as loc
 from tabletalk.operators.aliases import place_alias_closure as follow_aliases
