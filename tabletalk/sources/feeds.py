@@ -185,3 +185,27 @@ def rejected_post_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
 
 def rejected_account_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     return _rejects(parsed, "account", line_col)
+
+
+def read_feed_text(spark, path: str, numbered: bool = True) -> DataFrame:
+    """Raw JSON-lines files as feed rows: file_name, line_no, received_at, line.
+
+    ``received_at`` is the file's modification time.  With ``numbered`` each
+    file is read whole by one task and split into lines, which gives exact
+    1-based line numbers (suited to landing files of bounded size, such as one
+    per hour and collector).  Without it the files are read line by line in
+    parallel splits, and ``line_no`` is null.  A final newline does not start
+    another line; a trailing carriage return is dropped from each line.
+    """
+    meta = [F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("received_at")]
+    if not numbered:
+        return (spark.read.text(path).select(*meta, "value")
+                .select("file_name", F.lit(None).cast("long").alias("line_no"), "received_at",
+                        F.regexp_replace("value", r"\r\z", "").alias("line")))
+    files = spark.read.text(path, wholetext=True).select(*meta, "value")
+    body = F.regexp_replace("value", r"\n\z", "")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
+    return (files.select("file_name", "received_at", F.posexplode(lines).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "received_at",
+                    F.regexp_replace("line", r"\r\z", "").alias("line")))

@@ -113,3 +113,18 @@ def test_every_line_is_valid_or_rejected(spark, data_dir):
     valid = parsed.filter("reason IS NULL").count()
     rejected = parsed.filter("reason IS NOT NULL").count()
     assert valid + rejected == total and rejected > 0
+
+
+def test_text_files_keep_line_numbers(spark, scratch):
+    import pathlib
+    from tabletalk.sources.feeds import read_feed_text
+    # two made-up landing files: one with a blank line and CRLF endings, one empty
+    pathlib.Path(scratch, "a.jsonl").write_text(GOOD_POST + "\r\n\r\nnot json\r\n")
+    pathlib.Path(scratch, "b.jsonl").write_text("")
+    rows = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line)
+                  for r in read_feed_text(spark, scratch).collect())
+    assert rows == [("a.jsonl", 1, GOOD_POST), ("a.jsonl", 2, ""), ("a.jsonl", 3, "not json")]
+    reasons = [r.reason for r in parse_post_lines(read_feed_text(spark, scratch)).orderBy("line_no").collect()]
+    assert reasons == [None, "malformed_json", "malformed_json"]
+    plain = read_feed_text(spark, scratch, numbered=False).collect()
+    assert sorted(r.line for r in plain) == sorted(["", GOOD_POST, "not json"])
