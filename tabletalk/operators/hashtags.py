@@ -137,3 +137,25 @@ def month_of(day_col: str = "createdDay"):
 def running_total(df: DataFrame, partition: list[str], order: list, col: str) -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn("_cum", F.sum(col).over(w))
+
+
+def week_start(day_col: str = "createdDay"):
+    """The Monday that starts a date's week (pure date arithmetic, zone independent)."""
+    day = F.col(day_col)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def weekly_tag_trend(posts: DataFrame) -> DataFrame:
+    """Posts per lower-cased tag and week, with the previous calendar week's count.
+
+    A post counts once per tag.  ``prev_posts`` is 0 when the tag had no post in
+    the week before; the window per tag spans only that tag's weeks, so even the
+    busiest tag is a handful of rows per partition.
+    """
+    weekly = (posts.select(F.explode(distinct_lower_tags()).alias("hashTag"), week_start().alias("week"))
+              .groupBy("hashTag", "week").agg(F.count(F.lit(1)).alias("posts")))
+    w = Window.partitionBy("hashTag").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    prev = F.when(prev_week == F.date_sub("week", 7), F.lag("posts").over(w)).otherwise(F.lit(0))
+    return (weekly.withColumn("prev_posts", prev.cast("long"))
+            .withColumn("change", F.col("posts") - F.col("prev_posts")))

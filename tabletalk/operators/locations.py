@@ -112,3 +112,26 @@ def top_locations_per_category(accounts: DataFrame, gazetteer: DataFrame, k: int
     resolved = resolve_locations(location_counts(accounts, ["userType"]), gazetteer, ["userType"])
     ranked = top_k_ranked(resolved, count_order("location"), k, "rank_no", ["userType"])
     return ranked.select("userType", F.col("rank_no").cast("int"), "location", "count")
+
+
+def location_engagement(posts: DataFrame, accounts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per resolved author location: authors, their joined posts and mean engagement.
+
+    Authors join posts by handle.  Posts are first reduced to one row per handle
+    (count and summed engagement), accounts to one row per (handle, resolved
+    location) with a multiplicity, so the join pairs small tables; repeated
+    account rows multiply posts as an inner join would.
+    """
+    from tabletalk.operators.authors import handle_totals
+
+    g = _lookup(gazetteer, "r")
+    located = located_accounts(accounts, ["screenName"])
+    resolved = (located.join(g, located["location"] == g["r_query"], "left")
+                .groupBy("screenName", F.coalesce("r_address", "location").alias("location"))
+                .agg(F.count(F.lit(1)).alias("_m")))
+    per_handle = handle_totals(posts)
+    joined = per_handle.join(resolved, per_handle["userName"] == resolved["screenName"], "inner")
+    return (joined.groupBy("location")
+            .agg(F.countDistinct("screenName").alias("authors"),
+                 F.sum(F.col("_posts") * F.col("_m")).alias("posts"),
+                 (F.sum(F.col("_total") * F.col("_m")) / F.sum(F.col("_posts") * F.col("_m"))).alias("averageLR")))

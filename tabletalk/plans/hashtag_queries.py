@@ -231,3 +231,21 @@ def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
 APPROX_TOP_HASHTAGS_SQL = "WITH " + COUNTED_POSTS_CTE + """,
 tc AS (SELECT t AS hashTag, count(*) AS c FROM (SELECT unnest(hashTags) AS t FROM counted) GROUP BY t)
 SELECT hashTag, c AS estimate FROM tc WHERE c >= 0.001 * (SELECT sum(c) FROM tc)"""
+
+
+def hashtag_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per lower-cased tag and week (weeks start on Monday), with the change
+    from the previous calendar week, over all counted posts."""
+    return tags_op.weekly_tag_trend(counted_posts(read_table(spark, root, "posts"))).select(
+        "hashTag", "week", "posts", "prev_posts", "change")
+
+
+HASHTAG_WEEKLY_TREND_SQL = "WITH " + COUNTED_POSTS_CTE + """,
+w AS (
+  SELECT hashTag, CAST(date_trunc('week', createdDay) AS DATE) AS week, count(*) AS posts
+  FROM (SELECT createdDay, unnest(list_distinct(list_transform(hashTags, lambda x: lower(x)))) AS hashTag
+        FROM counted)
+  GROUP BY ALL
+)
+SELECT a.hashTag, a.week, a.posts, coalesce(b.posts, 0) AS prev_posts, a.posts - coalesce(b.posts, 0) AS change
+FROM w a LEFT JOIN w b ON b.hashTag = a.hashTag AND b.week = a.week - INTERVAL 7 DAYS"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletalk.operators import locations as loc
 from tabletalk.operators.aliases import place_alias_closure as follow_aliases
 from tabletalk.plans import reports
-from tabletalk.plans.sql_common import CLEAN_ACCOUNTS_CTE
+from tabletalk.plans.sql_common import CLEAN_ACCOUNTS_CTE, IN_RANGE_CTE
 from tabletalk.schemas import DEFAULT_CANDIDATES, DEFAULT_LOCATIONS_K
 from tabletalk.sources.replies import build_gazetteer as decode_gazetteer
 from tabletalk.sources.tables import read_table
@@ -180,3 +180,23 @@ UNION ALL
 SELECT address, address, c[1], c[2] FROM (
   SELECT address, min((geoLat, geoLon)) AS c FROM flat GROUP BY address)
 WHERE address NOT IN (SELECT query FROM flat)"""
+
+
+def location_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Authors, posts and mean engagement per resolved author location, default range."""
+    from tabletalk.operators.posts import counted_posts_in_range
+    from tabletalk.schemas import DEFAULT_END, DEFAULT_START
+
+    posts = counted_posts_in_range(read_table(spark, root, "posts"), DEFAULT_START, DEFAULT_END)
+    accounts, places = _inputs(spark, root)
+    return loc.location_engagement(posts, accounts, places)
+
+
+LOCATION_ENGAGEMENT_SQL = "WITH " + IN_RANGE_CTE + ", " + CLEAN_ACCOUNTS_CTE + """,
+resolved AS (
+  SELECT l.screenName, coalesce(p.address, l.clean_location) AS location
+  FROM located l LEFT JOIN places p ON p.query = l.clean_location
+)
+SELECT r.location, count(DISTINCT r.screenName) AS authors, count(*) AS posts, avg(i.engagement) AS averageLR
+FROM in_range i JOIN resolved r ON r.screenName = i.userName
+GROUP BY r.location"""
