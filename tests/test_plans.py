@@ -63,3 +63,16 @@ def test_summary_scans_posts_once(spark, data_dir):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
     assert final.count("ReusedExchange") >= 1
+
+
+def test_batch_job_reads_only_the_days_in_range(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    table = f"{scratch}/posts"
+    feed_queries.ingest_post_feed(spark.read.parquet(f"{data_dir}/sf0.001/status_lines.parquet"),
+                                  table, f"{scratch}/q")
+    cut = feed_queries.posts_for_days(feed_queries.read_ingested_posts(spark, table), "2016.03.01", "2016.03.31")
+    text = plan(cut)
+    assert "PartitionFilters: [isnotnull(createdDay" in text
+    days = {r[0] for r in cut.select(F.substring("createdDate", 1, 7)).distinct().collect()}
+    assert days <= {"2016.02", "2016.03", "2016.04"}
