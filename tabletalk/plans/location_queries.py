@@ -69,8 +69,10 @@ def top_locations(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_locations(accounts, places, DEFAULT_CANDIDATES, DEFAULT_LOCATIONS_K)
 
 
-def _top_locations_sql(capped: bool) -> str:
+def _top_locations_sql(capped: bool, with_rank: bool = False) -> str:
     cap = "ORDER BY count DESC, lower(location), location LIMIT 2000" if capped else ""
+    rank = "t.rank_no, " if with_rank else ""
+    order = "" if with_rank else "ORDER BY t.rank_no"
     return "WITH " + CLEAN_ACCOUNTS_CTE + f""",
 counts AS (SELECT clean_location AS location, count(*) AS count FROM located GROUP BY clean_location),
 cand AS (SELECT * FROM counts {cap}),
@@ -83,10 +85,10 @@ top AS (
   SELECT *, row_number() OVER (ORDER BY count DESC, lower(location), location) AS rank_no
   FROM merged QUALIFY rank_no <= 25
 )
-SELECT coalesce(p.address, t.location) AS location, t.count,
+SELECT {rank}coalesce(p.address, t.location) AS location, t.count,
        coalesce(p.geoLat, 0.0) AS geoLat, coalesce(p.geoLon, 0.0) AS geoLon
 FROM top t LEFT JOIN places p ON p.query = t.location
-ORDER BY t.rank_no"""
+{order}"""
 
 
 TOP_LOCATIONS_SQL = _top_locations_sql(True)
@@ -106,6 +108,12 @@ def top_locations_document(spark: SparkSession, root: str) -> DataFrame:
                                                         DEFAULT_LOCATIONS_K))
 
 
+TOP_LOCATIONS_DOCUMENT_SQL = "WITH top_rows AS (" + _top_locations_sql(True, with_rank=True) + """)
+SELECT CAST(to_json({'results': list({'location': location, 'count': count} ORDER BY rank_no)}) AS VARCHAR)
+       AS document
+FROM top_rows"""
+
+
 def top_locations_per_category(spark: SparkSession, root: str) -> DataFrame:
     accounts, places = _inputs(spark, root)
     return loc.top_locations_per_category(accounts, places, 10)
@@ -151,6 +159,25 @@ def place_alias_closure(spark: SparkSession, root: str) -> DataFrame:
     return follow_aliases(read_table(spark, root, "places"))
 
 
+PLACE_ALIAS_CLOSURE_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT query, address AS cur, 1 AS steps, [query, address] AS path, geoLat, geoLon,
+         false AS rep, CAST(NULL AS VARCHAR) AS canon
+  FROM places
+  UNION ALL
+  SELECT w.query, p.address, w.steps + 1, list_append(w.path, p.address), p.geoLat, p.geoLon,
+         list_contains(w.path, p.address),
+         CASE WHEN list_contains(w.path, p.address)
+              THEN list_min(w.path[list_position(w.path, p.address):]) END
+  FROM walk w JOIN places p ON p.query = w.cur
+  WHERE NOT w.rep AND p.address <> w.cur
+)
+SELECT query, CASE WHEN rep THEN canon ELSE cur END AS canonical, CAST(steps AS INT) AS steps,
+       rep AS cyclic, geoLat, geoLon
+FROM walk
+QUALIFY row_number() OVER (PARTITION BY query ORDER BY steps DESC) = 1"""
+
+
 def build_gazetteer(spark: SparkSession, root: str) -> DataFrame:
     return decode_gazetteer(read_table(spark, root, "geocoder_replies"))
 
