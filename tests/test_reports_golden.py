@@ -96,3 +96,29 @@ def test_reversed_range_is_empty(spark):
     got = rows(reports.top_users_by_engagement(fixtures.posts(spark), fixtures.accounts(spark),
                                                "2016.10.31", "2016.01.01"))
     assert got == []
+
+
+def test_post_dates_in_another_zone(spark):
+    from tabletalk.plans.post_queries import post_dates_of
+    got = {r.statusID: (str(r.createdDay), r.shortDate, r.year, r.month, r.day)
+           for r in post_dates_of(fixtures.posts(spark), "America/Chicago").collect()}
+    assert got[102] == ("2016-08-04", "2016.08.04", 2016, 8, 4)
+    assert got[106] == ("2016-10-31", "2016.10.31", 2016, 10, 31)
+    utc = {r.statusID: str(r.createdDay) for r in post_dates_of(fixtures.posts(spark)).collect()}
+    assert utc[102] == "2016-08-05" and utc[106] == "2016-11-01"
+
+
+def test_unreadable_dates_give_null_parts(spark):
+    from tabletalk.plans.post_queries import post_dates_of
+    base = fixtures.POSTS[0]
+    bad = ["2016.02.30 10:00:00 +0000", "2016-01-18T21:02:34Z", "2016.2.3 04:10:16 +0000",
+           "2016.01.10 06:53:41 EST", "", "2016.04.10", "2016.04.10 10:00:00 +0000\n"]
+    rows = [(i,) + base[1:8] + (d, base[9]) for i, d in enumerate(bad)]
+    got = post_dates_of(fixtures.posts(spark, rows)).collect()
+    assert all(r.createdAt is None and r.createdDay is None and r.shortDate is None for r in got)
+
+
+def test_term_daily_mentions_in_zone(spark):
+    from tabletalk.plans.post_queries import term_daily_mentions_of
+    got = {tuple(r) for r in term_daily_mentions_of(fixtures.posts(spark), "terraforming", "America/Chicago").collect()}
+    assert got == {("2016.08.04", 3)}
