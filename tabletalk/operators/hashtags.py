@@ -134,11 +134,6 @@ def month_of(day_col: str = "createdDay"):
     return F.date_format(F.col(day_col), "yyyy.MM")
 
 
-def running_total(df: DataFrame, partition: list[str], order: list, col: str) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn("_cum", F.sum(col).over(w))
-
-
 def week_start(day_col: str = "createdDay"):
     """The Monday that starts a date's week (pure date arithmetic, zone independent)."""
     day = F.col(day_col)

@@ -135,15 +135,11 @@ LATEST_MENTIONS_BY_INSTANT_SQL = _latest_mentions_sql("createdAt")
 
 def top_posts_by_engagement_of(posts: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
                                n: int = DEFAULT_N) -> DataFrame:
-    ranked = with_engagement_col(counted_posts_in_range(posts, start, end))
+    ranked = counted_posts_in_range(posts, start, end).withColumn("engagement", engagement())
     top = top_k(ranked, [F.col("engagement").desc(), F.col("statusID").desc()], n)
     return top.select("statusID", "userName", "engagement", "createdDate")
 
 
-def with_engagement_col(df: DataFrame) -> DataFrame:
-    return df.withColumn("engagement", engagement())
-
-
 def top_posts_by_engagement(spark: SparkSession, root: str) -> DataFrame:
     return top_posts_by_engagement_of(_posts(spark, root))
 
