@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tabletalk.functions.numbers import engagement
 from tabletalk.operators.posts import distinct_lower_tags
 
-# Relative standard deviation of the distinct-count sketch (2^16 registers).
-DISTINCT_RSD = 0.004
+# Relative standard deviation of the distinct-count sketch (2^14 registers).
+DISTINCT_RSD = 0.01
 
 
 def approx_distinct_tags_per_month(posts: DataFrame) -> DataFrame:
