@@ -1,6 +1,6 @@
 """Account locations: cleaning, counting, resolving against a gazetteer.
 
-The original application sent each free-text location to a geocoder.  Here a
+Free-text locations are resolved without calling a geocoding service: a
 gazetteer table (``query, address, geoLat, geoLon``; one row per query) plays
 that part through equi-joins: a location resolves only when it equals a
 gazetteer query exactly.  Counts are always aggregated before any lookup, so
@@ -70,7 +70,7 @@ def top_locations(accounts: DataFrame, gazetteer: DataFrame, candidates: int | N
     """The k most common locations after resolving, with coordinates, in rank order.
 
     With ``candidates`` set, only that many raw locations (by count) are resolved,
-    as the original quota-bound geocoding did; ``None`` resolves all of them.
+    as a geocoding quota would; ``None`` resolves all of them.
     Columns: location, count, geoLat, geoLon, rank_no.
     """
     counts = location_counts(accounts)

@@ -91,8 +91,8 @@ def latest_mentions(posts: DataFrame, term: str = DEFAULT_TERM, n: int = DEFAULT
                     by: str = "text") -> DataFrame:
     """The first n counted posts mentioning ``term``, newest first.
 
-    ``by="text"`` orders by the date text (as the original report did; offsets
-    make that differ from time order), ``by="instant"`` by the true instant;
+    ``by="text"`` orders by the date text, the report's long-standing order
+    (offsets make it differ from time order); ``by="instant"`` by the true instant;
     ties go to the larger statusID.  Columns: userName, statusID, createdDate,
     statusText (the embed address).
     """

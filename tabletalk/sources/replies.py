@@ -1,7 +1,6 @@
 """Decode stored replies of the geocoder and of the post-lookup service.
 
-The original application called both services once per row.  Here their stored
-replies are decoded in bulk into two lookup tables: a gazetteer (query ->
+Nothing here calls a service: stored replies are decoded in bulk into two lookup tables: a gazetteer (query ->
 address and coordinates) and post texts (statusID -> full text).
 """
 
