@@ -1,7 +1,8 @@
 """Decode stored replies of the geocoder and of the post-lookup service.
 
-Nothing here calls a service: stored replies are decoded in bulk into two lookup tables: a gazetteer (query ->
-address and coordinates) and post texts (statusID -> full text).
+Nothing here calls a service.  Stored replies are decoded in bulk into two
+lookup tables: a gazetteer (query -> address and coordinates) and post texts
+(statusID -> full text).
 """
 
 from __future__ import annotations
