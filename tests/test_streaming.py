@@ -86,3 +86,30 @@ def test_reject_counts_per_hour(spark, scratch):
                                                                  f"{scratch}/ck"))
     got = {tuple(r) for r in jobs.read_reject_counts(spark, f"{scratch}/c").collect()}
     assert got == {(T0, "malformed_json", 1), (T0 + dt.timedelta(days=5), "malformed_json", 1)}
+
+
+def stop_after_first_batch(queries):
+    deadline = time.time() + 60
+    while time.time() < deadline and not all(q.lastProgress or not q.isActive for q in queries):
+        time.sleep(0.05)
+    for q in queries:
+        q.stop()
+
+
+def test_stop_in_the_middle_then_resume(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, enumerate(CHUNKS))
+
+    def start_all():
+        lines = jobs.feed_stream(spark, f"{landing}/*", 1)
+        return (jobs.start_ingest(lines, f"{scratch}/posts", f"{scratch}/q", f"{scratch}/ck_i")
+                + jobs.start_daily_hashtag_counts(lines, f"{scratch}/c", f"{scratch}/ck_c"))
+
+    stop_after_first_batch(start_all())
+    jobs.run_to_end(start_all())
+    posts = jobs.read_ingested(spark, f"{scratch}/posts")
+    assert sorted((r.file_name, r.line_no) for r in posts.collect()) == [
+        ("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3), ("c", 1)]
+    assert jobs.read_quarantine(spark, f"{scratch}/q").count() == 2
+    got = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
+    assert got == {("meeplefest2016", "2016.08.04", 1), ("x", "2016.08.04", 2), ("y", "2016.08.06", 1)}
