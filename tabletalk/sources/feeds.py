@@ -209,3 +209,13 @@ def read_feed_text(spark, path: str, numbered: bool = True) -> DataFrame:
     return (files.select("file_name", "received_at", F.posexplode(lines).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "received_at",
                     F.regexp_replace("line", r"\r\z", "").alias("line")))
+
+
+def read_posts(spark, path: str, tz: str = "UTC") -> DataFrame:
+    """Valid posts, with date columns, from JSON-lines files (bad lines left out)."""
+    return valid_posts(parse_post_lines(read_feed_text(spark, path)), tz)
+
+
+def read_accounts(spark, path: str) -> DataFrame:
+    """Valid accounts, with placeholders and cleaned locations, from JSON-lines files."""
+    return valid_accounts(parse_account_lines(read_feed_text(spark, path)))

@@ -128,3 +128,18 @@ def test_text_files_keep_line_numbers(spark, scratch):
     assert reasons == [None, "malformed_json", "malformed_json"]
     plain = read_feed_text(spark, scratch, numbered=False).collect()
     assert sorted(r.line for r in plain) == sorted(["", GOOD_POST, "not json"])
+
+
+def test_read_posts_and_accounts_from_files(spark, scratch):
+    import pathlib
+    from tabletalk.plans import reports
+    from tabletalk.sources import read_accounts, read_posts
+    # made-up raw files, one bad line each
+    pathlib.Path(scratch, "posts.jsonl").write_text(GOOD_POST + "\n{broken\n")
+    pathlib.Path(scratch, "users.jsonl").write_text(GOOD_ACCOUNT + "\n[]\n")
+    posts = read_posts(spark, f"{scratch}/posts.jsonl")
+    accounts = read_accounts(spark, f"{scratch}/users.jsonl")
+    assert posts.count() == 1 and accounts.count() == 1
+    got = reports.top_users_by_engagement(posts.select(*posts.columns[:10]), accounts.select(*accounts.columns[:8]),
+                                          "2016.08.01", "2016.08.31").collect()
+    assert [tuple(r) for r in got] == [("DESIGNER", "ada", "Ada", 10.0, 1)]
