@@ -18,13 +18,22 @@ from tabletalk.functions.text import mentions_term
 from tabletalk.schemas import POST_FIELDS
 
 
+def no_null_tag(tags: str = "hashTags") -> Column:
+    """No element of the tag array is null.
+
+    Ascending ``sort_array`` puts nulls first, so looking at the first element
+    suffices; unlike a lambda, this stays inside whole-stage code generation.
+    """
+    h = F.col(tags)
+    return ~((F.size(h) > 0) & F.element_at(F.sort_array(h), 1).isNull())
+
+
 def is_counted() -> Column:
     """Row-level test: ten non-null fields, no null tag, strict date text."""
     cond = F.lit(True)
     for f in POST_FIELDS:
         cond = cond & F.col(f).isNotNull()
-    return (cond & F.forall("hashTags", lambda t: t.isNotNull())
-            & created_at(F.col("createdDate")).isNotNull())
+    return cond & no_null_tag() & created_at(F.col("createdDate")).isNotNull()
 
 
 def counted_posts(posts: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -76,3 +76,9 @@ def test_batch_job_reads_only_the_days_in_range(spark, data_dir, scratch):
     assert "PartitionFilters: [isnotnull(createdDay" in text
     days = {r[0] for r in cut.select(F.substring("createdDate", 1, 7)).distinct().collect()}
     assert days <= {"2016.02", "2016.03", "2016.04"}
+
+
+def test_counted_filter_is_compiled(spark, data_dir):
+    import re
+    text = plan(hashtag_queries.hashtag_counts(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"\*\(\d+\) Filter .*createdDate", text)
