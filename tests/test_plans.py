@@ -80,5 +80,7 @@ def test_batch_job_reads_only_the_days_in_range(spark, data_dir, scratch):
 
 def test_counted_filter_is_compiled(spark, data_dir):
     import re
-    text = plan(hashtag_queries.hashtag_counts(spark, f"{data_dir}/sf0.001"))
-    assert re.search(r"\*\(\d+\) Filter .*createdDate", text)
+    df = hashtag_queries.hashtag_counts(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert re.search(r"\*\(\d+\) Filter .*createdDate", final)
