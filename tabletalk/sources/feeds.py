@@ -4,9 +4,8 @@ Each line is parsed once with ``from_json``.  Every field is read as a VARIANT,
 so a wrongly typed value never spoils the parse of its neighbours and the JSON
 kind of each value (string, integer, decimal, double, boolean, array, object,
 null) is known exactly.  A line that is not a single JSON object lands in the
-parser's corrupt-record column.  Validation is then a chain of column
-expressions, so the whole thing runs inside whole-stage code generation with
-no Python on the executors.
+parser's corrupt-record column.  Validation is then a chain of built-in
+column expressions evaluated in the JVM; no Python runs on the executors.
 
 A line's reason is ``malformed_json`` or the name of the first field, in read
 order, that is missing, null where required, or of the wrong kind or range.
