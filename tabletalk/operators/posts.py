@@ -71,6 +71,23 @@ def counted_posts_in_range(posts: DataFrame, start: str | dt.date, end: str | dt
     return counted_posts(pre, tz).filter(F.col("createdDay").between(F.lit(lo), F.lit(hi)))
 
 
+def posts_in_range(posts: DataFrame, start: str | dt.date, end: str | dt.date, tz: str = "UTC",
+                   validated: bool = False) -> DataFrame:
+    """Counted posts of ``[start, end]`` (day in ``tz``).
+
+    ``validated`` says the input is already an ingested posts table: every row
+    valid, with ``createdAt`` and the UTC ``createdDay`` (its partition column).
+    Then no column is read just to be checked, and a UTC range is a partition
+    filter, so only the columns a report uses and the days in range are read.
+    """
+    if not validated:
+        return counted_posts_in_range(posts, start, end, tz)
+    lo, hi = date_range(start, end)
+    if tz != "UTC":
+        posts = posts.withColumn("createdDay", local_day(F.col("createdAt"), tz))
+    return posts.filter(F.col("createdDay").between(F.lit(lo), F.lit(hi)))
+
+
 def has_hashtag(tag: str) -> Column:
     """Some whole tag equals ``tag`` after lower-casing both; '#' is not stripped."""
     wanted = F.lower(F.lit(tag))

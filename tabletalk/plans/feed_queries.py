@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletalk.operators.posts import counted_posts, date_range
+from tabletalk.operators.posts import counted_posts
 from tabletalk.plans import reports
 from tabletalk.plans import hashtag_queries
 from tabletalk.plans.sinks import read_json_lines, report_path, term_slug, write_json_lines
@@ -259,16 +259,6 @@ BUILD_STATUS_TEXTS_SQL = "WITH " + STATUS_TEXTS_CTE + " SELECT statusID, statusT
 # the batch job
 
 
-def posts_for_days(ingested: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """The ten post fields of an ingested table, cut to the UTC days [start, end].
-
-    The cut is on the table's partition column, so only those day folders are
-    listed and read; the reports then apply their own exact day test.
-    """
-    lo, hi = date_range(start, end)
-    return ingested.filter(F.col("createdDay").between(F.lit(lo), F.lit(hi))).select(*POST_FIELDS)
-
-
 def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines: DataFrame,
                    gazetteer: DataFrame, out_root: str, start: str | dt.date = DEFAULT_START,
                    end: str | dt.date = DEFAULT_END, tag: str = DEFAULT_TAG, term: str = DEFAULT_TERM,
@@ -284,19 +274,21 @@ def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines:
     tables = f"{out_root.rstrip('/')}/_tables"
     ingest_post_feed(status_lines, f"{tables}/posts", f"{tables}/quarantine_posts")
     ingest_account_feed(profile_lines, f"{tables}/accounts", f"{tables}/quarantine_accounts")
-    ingested = read_ingested_posts(spark, f"{tables}/posts")
-    posts = ingested.select(*POST_FIELDS)
-    in_days = posts_for_days(ingested, start, end)
+    posts = read_ingested_posts(spark, f"{tables}/posts")
     accounts = read_ingested_accounts(spark, f"{tables}/accounts").select(*ACCOUNT_FIELDS)
 
+    # The ingested table holds valid posts only and is partitioned by UTC day:
+    # each report reads just the columns it uses and, for a range, those days.
     planned = [
         ("top_locations", reports.top_locations(accounts, gazetteer), ("query1",)),
-        ("top_users_by_engagement", reports.top_users_by_engagement(in_days, accounts, start, end),
-         ("query2", start, end)),
-        ("hashtag_summary", reports.hashtag_summary(in_days, start, end), ("query3", start, end)),
-        ("hashtag_daily_counts", reports.hashtag_daily_counts(in_days, accounts, tag, start, end),
+        ("top_users_by_engagement",
+         reports.top_users_by_engagement(posts, accounts, start, end, validated=True), ("query2", start, end)),
+        ("hashtag_summary", reports.hashtag_summary(posts, start, end, validated=True), ("query3", start, end)),
+        ("hashtag_daily_counts",
+         reports.hashtag_daily_counts(posts, accounts, tag, start, end, validated=True),
          ("query4", tag, start, end)),
-        ("latest_mentions", reports.latest_mentions(posts, term, n), ("query5", term_slug(term), n)),
+        ("latest_mentions", reports.latest_mentions(posts, term, n, validated=True),
+         ("query5", term_slug(term), n)),
     ]
     written = []
     for name, df, (folder, *segments) in planned:

@@ -7,6 +7,9 @@
 5. ``latest_mentions``          latest posts mentioning a term, with embed links
 
 Each returns a lazy DataFrame sorted in report order; nothing is collected.
+The post-based reports read stored posts and keep the counted ones; with
+``validated=True`` they take an ingested posts table instead (all rows valid,
+``createdAt`` and ``createdDay`` present) and skip that check.
 """
 
 from __future__ import annotations
@@ -20,8 +23,7 @@ from tabletalk.functions.text import embed_url
 from tabletalk.operators import locations as loc
 from tabletalk.operators.authors import daily_counts_by_id, user_engagement
 from tabletalk.operators.hashtags import hashtag_counts, hashtag_summary_rows
-from tabletalk.operators.posts import (counted_posts, counted_posts_in_range, has_hashtag, mentions,
-                                       with_day_parts)
+from tabletalk.operators.posts import counted_posts, has_hashtag, mentions, posts_in_range, with_day_parts
 from tabletalk.operators.ranking import top_k, top_k_ranked
 from tabletalk.schemas import (DEFAULT_CANDIDATES, DEFAULT_END, DEFAULT_LOCATIONS_K, DEFAULT_N,
                                DEFAULT_START, DEFAULT_TAG, DEFAULT_TERM, KNOWN_CATEGORIES)
@@ -37,14 +39,14 @@ def top_locations(accounts: DataFrame, gazetteer: DataFrame, candidates: int | N
 
 def top_users_by_engagement(posts: DataFrame, accounts: DataFrame, start: Day = DEFAULT_START,
                             end: Day = DEFAULT_END, k: int = 10,
-                            user_types: list[str] | None = None) -> DataFrame:
+                            user_types: list[str] | None = None, validated: bool = False) -> DataFrame:
     """Top k authors of each listed category by mean engagement, in category order.
 
     The category filter is applied to the accounts before the join.
     Columns: userType, screenName, userName, averageLR, tweetCount.
     """
     types = list(user_types or KNOWN_CATEGORIES)
-    counted = counted_posts_in_range(posts, start, end)
+    counted = posts_in_range(posts, start, end, validated=validated)
     stats = user_engagement(counted, accounts.filter(F.col("userType").isin(types)))
     ranked = top_k_ranked(stats, [F.col("averageLR").desc(), F.col("screenName"), F.col("userName")],
                           k, "rank_no", ["userType"])
@@ -56,7 +58,7 @@ def top_users_by_engagement(posts: DataFrame, accounts: DataFrame, start: Day =
 def top_users_per_category(posts: DataFrame, accounts: DataFrame, start: Day, end: Day,
                            k: int = 10) -> DataFrame:
     """Top k authors by mean engagement in every category present (exact spelling)."""
-    stats = user_engagement(counted_posts_in_range(posts, start, end), accounts)
+    stats = user_engagement(posts_in_range(posts, start, end), accounts)
     ranked = top_k_ranked(stats, [F.col("averageLR").desc(), F.col("screenName"), F.col("userName")],
                           k, "rank_no", ["userType"])
     return ranked.select("userType", F.col("rank_no").cast("int"), "screenName", "userName",
@@ -64,31 +66,31 @@ def top_users_per_category(posts: DataFrame, accounts: DataFrame, start: Day, en
 
 
 def hashtag_summary(posts: DataFrame, start: Day = DEFAULT_START, end: Day = DEFAULT_END,
-                    k: int = 10) -> DataFrame:
+                    k: int = 10, validated: bool = False) -> DataFrame:
     """('All HashTags', distinct tags), the top k tags, ('Other HashTags', the rest).
 
     Columns: hashTag, count, in that row order.
     """
-    counts = hashtag_counts(counted_posts_in_range(posts, start, end))
+    counts = hashtag_counts(posts_in_range(posts, start, end, validated=validated))
     rows = hashtag_summary_rows(counts, k)
     return rows.orderBy("section", "rank_no").select("hashTag", "count")
 
 
 def hashtag_daily_counts(posts: DataFrame, accounts: DataFrame, tag: str = DEFAULT_TAG,
                          start: Day = DEFAULT_START, end: Day = DEFAULT_END,
-                         tz: str = "UTC") -> DataFrame:
+                         tz: str = "UTC", validated: bool = False) -> DataFrame:
     """Posts carrying ``tag`` (any case) per category and day in ``tz``, joined by id.
 
     Columns: userType, shortDate, count, year, month, day; ordered by userType, day.
     """
-    tagged = counted_posts_in_range(posts, start, end, tz).filter(has_hashtag(tag))
+    tagged = posts_in_range(posts, start, end, tz, validated).filter(has_hashtag(tag))
     daily = with_day_parts(daily_counts_by_id(tagged, accounts))
     return (daily.orderBy("userType", "shortDate")
             .select("userType", "shortDate", "count", "year", "month", "day"))
 
 
 def latest_mentions(posts: DataFrame, term: str = DEFAULT_TERM, n: int = DEFAULT_N,
-                    by: str = "text") -> DataFrame:
+                    by: str = "text", validated: bool = False) -> DataFrame:
     """The first n counted posts mentioning ``term``, newest first.
 
     ``by="text"`` orders by the date text, the report's long-standing order
@@ -98,7 +100,7 @@ def latest_mentions(posts: DataFrame, term: str = DEFAULT_TERM, n: int = DEFAULT
     """
     if by not in ("text", "instant"):
         raise ValueError(f"by must be 'text' or 'instant': {by!r}")
-    matched = mentions(counted_posts(posts), term)
+    matched = mentions(posts if validated else counted_posts(posts), term)
     first = F.col("createdDate").desc() if by == "text" else F.col("createdAt").desc()
     top = top_k(matched, [first, F.col("statusID").desc()], n)
     return top.select("userName", "statusID", "createdDate",

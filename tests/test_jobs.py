@@ -57,3 +57,25 @@ def test_run_reports_writes_five_folders(spark, data_dir, scratch):
         spark.read.parquet(f"{root}/status_lines.parquet"), spark.read.parquet(f"{root}/places.parquet"),
         out, tag="MeepleFest2016", term="Orbit Farmers")
     assert {r.report: (r.path, r.row_count) for r in rerun.collect()} == rows
+
+
+def test_validated_reports_equal_checked_reports(spark, data_dir, scratch):
+    from tabletalk.plans import reports
+    from tabletalk.schemas import POST_FIELDS
+    table = f"{scratch}/posts"
+    feed_queries.ingest_post_feed(spark.read.parquet(f"{data_dir}/sf0.01/status_lines.parquet"),
+                                  table, f"{scratch}/q")
+    ingested = feed_queries.read_ingested_posts(spark, table)
+    raw = ingested.select(*POST_FIELDS)
+    accounts = spark.read.parquet(f"{data_dir}/sf0.01/gamer_accounts.parquet")
+    pairs = [
+        (reports.hashtag_summary(ingested, validated=True), reports.hashtag_summary(raw)),
+        (reports.top_users_by_engagement(ingested, accounts, validated=True),
+         reports.top_users_by_engagement(raw, accounts)),
+        (reports.hashtag_daily_counts(ingested, accounts, "MeepleFest2016", tz="America/Chicago", validated=True),
+         reports.hashtag_daily_counts(raw, accounts, "MeepleFest2016", tz="America/Chicago")),
+        (reports.latest_mentions(ingested, "Orbit Farmers", validated=True),
+         reports.latest_mentions(raw, "Orbit Farmers")),
+    ]
+    for fast, checked in pairs:
+        assert [tuple(r) for r in fast.collect()] == [tuple(r) for r in checked.collect()]

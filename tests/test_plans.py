@@ -65,17 +65,14 @@ def test_summary_scans_posts_once(spark, data_dir):
     assert final.count("ReusedExchange") >= 1
 
 
-def test_batch_job_reads_only_the_days_in_range(spark, data_dir, scratch):
-    from pyspark.sql import functions as F
-
+def test_validated_reports_prune_days_and_columns(spark, data_dir, scratch):
     table = f"{scratch}/posts"
     feed_queries.ingest_post_feed(spark.read.parquet(f"{data_dir}/sf0.001/status_lines.parquet"),
                                   table, f"{scratch}/q")
-    cut = feed_queries.posts_for_days(feed_queries.read_ingested_posts(spark, table), "2016.03.01", "2016.03.31")
-    text = plan(cut)
+    posts = feed_queries.read_ingested_posts(spark, table)
+    text = plan(reports.hashtag_summary(posts, "2016.03.01", "2016.03.31", validated=True))
     assert "PartitionFilters: [isnotnull(createdDay" in text
-    days = {r[0] for r in cut.select(F.substring("createdDate", 1, 7)).distinct().collect()}
-    assert days <= {"2016.02", "2016.03", "2016.04"}
+    assert "ReadSchema: struct<hashTags:array<string>>" in text
 
 
 def test_counted_filter_is_compiled(spark, data_dir):
