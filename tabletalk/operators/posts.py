@@ -19,13 +19,8 @@ from tabletalk.schemas import POST_FIELDS
 
 
 def no_null_tag(tags: str = "hashTags") -> Column:
-    """No element of the tag array is null.
-
-    Ascending ``sort_array`` puts nulls first, so looking at the first element
-    suffices; unlike a lambda, this stays inside whole-stage code generation.
-    """
-    h = F.col(tags)
-    return ~((F.size(h) > 0) & F.element_at(F.sort_array(h), 1).isNull())
+    """No element of the tag array is null."""
+    return F.forall(tags, lambda t: t.isNotNull())
 
 
 def is_counted() -> Column:

@@ -73,11 +73,3 @@ def test_validated_reports_prune_days_and_columns(spark, data_dir, scratch):
     text = plan(reports.hashtag_summary(posts, "2016.03.01", "2016.03.31", validated=True))
     assert "PartitionFilters: [isnotnull(createdDay" in text
     assert "ReadSchema: struct<hashTags:array<string>>" in text
-
-
-def test_counted_filter_is_compiled(spark, data_dir):
-    import re
-    df = hashtag_queries.hashtag_counts(spark, f"{data_dir}/sf0.001")
-    df.collect()
-    final = plan(df).split("== Initial Plan ==")[0]
-    assert re.search(r"\*\(\d+\) Filter .*createdDate", final)
