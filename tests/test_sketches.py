@@ -1,6 +1,7 @@
 """Approximate queries against exact answers, within their stated error."""
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +48,10 @@ def test_heavy_hashtags(spark, data_dir, counted):
         assert counts[tag] - 0.0002 * total <= est <= counts[tag]
 
 
-def test_engagement_quantiles(spark, data_dir, counted):
+@pytest.mark.parametrize("bucket", [4096, 3, 1])
+def test_engagement_quantiles(spark, data_dir, counted, monkeypatch, bucket):
+    from tabletalk.operators import sketches
+    monkeypatch.setattr(sketches, "QUANTILE_BUCKET", bucket)
     got = {r.userType: r for r in author_queries.approx_engagement_quantiles(spark, f"{data_dir}/sf0.01").collect()}
     accounts = spark.read.parquet(f"{data_dir}/sf0.01/gamer_accounts.parquet")
     joined = counted.join(accounts.select("screenName", "userType"),
@@ -62,6 +66,5 @@ def test_engagement_quantiles(spark, data_dir, counted):
         assert got[cat].posts == n
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             value = getattr(got[cat], name)
-            ranks = [i + 1 for i, v in enumerate(vals) if v == value]
-            target = math.ceil(q * n)
-            assert any(abs(rank - target) <= 0.01 * n for rank in ranks)
+            target = math.ceil(Decimal(str(q)) * n)
+            assert value == vals[target - 1]
