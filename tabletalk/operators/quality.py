@@ -56,12 +56,12 @@ def unmatched_post_authors(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 def handle_id_mismatches(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """(userID, handle) pairs whose id is known but none of its account rows has that handle.
 
-    Posts are first reduced to one row per (userID, userName) with a count, so
-    the join sees distinct pairs only; the per-id handle list is bounded by the
-    account rows of one id.
+    Posts are first reduced to one row per (userID, userName) with a count and
+    accounts to distinct (id, handle) pairs, so the join sees distinct pairs
+    only, however often an account is stored.
     """
     pairs = posts.groupBy("userID", "userName").agg(F.count(F.lit(1)).alias("posts"))
-    acc = accounts.select(F.col("twitterID").alias("_aid"), F.col("screenName").alias("_sn"))
+    acc = accounts.select(F.col("twitterID").alias("_aid"), F.col("screenName").alias("_sn")).distinct()
     joined = pairs.join(acc, pairs["userID"] == acc["_aid"], "inner")
     grouped = joined.groupBy("userID", "userName").agg(
         F.max("posts").alias("posts"),

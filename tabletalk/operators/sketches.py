@@ -69,9 +69,9 @@ def engagement_quantiles(posts: DataFrame, accounts: DataFrame,
     then orders only the distinct values of those buckets (at most 4096 each).
     """
     hist = posts.groupBy("userName", engagement().alias("value")).agg(F.count(F.lit(1)).alias("w"))
-    acc = accounts.select(F.col("screenName").alias("_handle"), "userType")
+    acc = accounts.groupBy(F.col("screenName").alias("_handle"), "userType").agg(F.count(F.lit(1)).alias("_m"))
     by_type = (hist.join(acc, hist["userName"] == acc["_handle"], "inner")
-               .groupBy("userType", "value").agg(F.sum("w").alias("w"))
+               .groupBy("userType", "value").agg(F.sum(F.col("w") * F.col("_m")).alias("w"))
                .withColumn("bucket", F.floor(F.col("value") / F.lit(QUANTILE_BUCKET))))
     buckets = by_type.groupBy("userType", "bucket").agg(F.sum("w").alias("bw"))
     running = Window.partitionBy("userType").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)

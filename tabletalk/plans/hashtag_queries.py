@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabletalk.operators import hashtags as tags_op
 from tabletalk.operators import sketches
-from tabletalk.operators.authors import join_by_id
+from tabletalk.operators.authors import account_multiplicity, join_by_id
 from tabletalk.operators.posts import counted_posts, counted_posts_in_range, has_hashtag, with_day_parts
 from tabletalk.plans import reports
 from tabletalk.plans.sql_common import COUNTED_POSTS_CTE, IN_RANGE_CTE
@@ -134,16 +134,18 @@ GROUP BY t.hashTag, a.userType, t.createdDay"""
 def hashtag_summary_per_category(spark: SparkSession, root: str) -> DataFrame:
     """The summary report within each author category (authors joined by id).
 
-    Tag occurrences are counted per (author, tag) before the join, then summed
-    per (category, tag); categories whose joined posts carry no tags still get
-    both summary rows.
+    Tag occurrences are counted per (author, tag) and account rows per (id,
+    category) before the join, then summed per (category, tag); categories whose
+    joined posts carry no tags still get both summary rows.
     """
     posts = _in_range(spark, root)
     accounts = read_table(spark, root, "gamer_accounts")
     per_author = tags_op.hashtag_counts(posts, ["userID"])
-    joined = join_by_id(per_author, accounts, ["userType"])
-    counts = joined.groupBy("userType", "hashTag").agg(F.sum("count").alias("count"))
-    categories = join_by_id(posts.select("userID").distinct(), accounts, ["userType"])
+    acc = account_multiplicity(accounts, "twitterID", ["userType"])
+    joined = per_author.join(acc, per_author["userID"] == acc["twitterID"], "inner")
+    counts = joined.groupBy("userType", "hashTag").agg(F.sum(F.col("count") * F.col("_m")).alias("count"))
+    categories = join_by_id(posts.select("userID").distinct(), accounts.select("twitterID", "userType").distinct(),
+                            ["userType"])
     rows = tags_op.hashtag_summary_rows(counts, 10, ["userType"], categories)
     return rows.select("userType", F.col("section").cast("int"), F.col("rank_no").cast("int"),
                        "hashTag", F.col("count").cast("long"))
