@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletalk.operators.posts import counted_posts
+from tabletalk.operators.posts import counted_posts, date_range
 from tabletalk.plans import reports
 from tabletalk.plans import hashtag_queries
 from tabletalk.plans.sinks import read_json_lines, report_path, term_slug, write_json_lines
@@ -271,6 +271,18 @@ def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines:
     its own folder, so a rerun after a stop leaves every folder complete.
     Returns one row per report: report, path (relative to ``out_root``), row_count.
     """
+    segments = {
+        "top_locations": ("query1",),
+        "top_users_by_engagement": ("query2", start, end),
+        "hashtag_summary": ("query3", start, end),
+        "hashtag_daily_counts": ("query4", tag, start, end),
+        "latest_mentions": ("query5", term_slug(term), n),
+    }
+    # Every folder name is checked before any work starts: an unusable segment
+    # (empty, '.' or '..') or a malformed date raises here, not after ingestion.
+    date_range(start, end)
+    paths = {name: report_path(out_root, *parts) for name, parts in segments.items()}
+
     tables = f"{out_root.rstrip('/')}/_tables"
     ingest_post_feed(status_lines, f"{tables}/posts", f"{tables}/quarantine_posts")
     ingest_account_feed(profile_lines, f"{tables}/accounts", f"{tables}/quarantine_accounts")
@@ -279,22 +291,18 @@ def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines:
 
     # The ingested table holds valid posts only and is partitioned by UTC day:
     # each report reads just the columns it uses and, for a range, those days.
-    planned = [
-        ("top_locations", reports.top_locations(accounts, gazetteer), ("query1",)),
-        ("top_users_by_engagement",
-         reports.top_users_by_engagement(posts, accounts, start, end, validated=True), ("query2", start, end)),
-        ("hashtag_summary", reports.hashtag_summary(posts, start, end, validated=True), ("query3", start, end)),
-        ("hashtag_daily_counts",
-         reports.hashtag_daily_counts(posts, accounts, tag, start, end, validated=True),
-         ("query4", tag, start, end)),
-        ("latest_mentions", reports.latest_mentions(posts, term, n, validated=True),
-         ("query5", term_slug(term), n)),
-    ]
+    planned = {
+        "top_locations": reports.top_locations(accounts, gazetteer),
+        "top_users_by_engagement": reports.top_users_by_engagement(posts, accounts, start, end, validated=True),
+        "hashtag_summary": reports.hashtag_summary(posts, start, end, validated=True),
+        "hashtag_daily_counts": reports.hashtag_daily_counts(posts, accounts, tag, start, end, validated=True),
+        "latest_mentions": reports.latest_mentions(posts, term, n, validated=True),
+    }
     written = []
-    for name, df, (folder, *segments) in planned:
-        path = report_path(out_root, folder, *segments)
+    for name, df in planned.items():
+        path = paths[name]
         write_json_lines(df, path)
-        count = read_json_lines(spark, path, REPORT_SCHEMAS[folder]).count()
+        count = read_json_lines(spark, path, REPORT_SCHEMAS[segments[name][0]]).count()
         written.append((name, path[len(out_root.rstrip("/")) + 1:], count))
     return spark.createDataFrame(written, "report string, path string, row_count bigint")
 

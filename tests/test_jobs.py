@@ -79,3 +79,16 @@ def test_validated_reports_equal_checked_reports(spark, data_dir, scratch):
     ]
     for fast, checked in pairs:
         assert [tuple(r) for r in fast.collect()] == [tuple(r) for r in checked.collect()]
+
+
+def test_run_reports_refuses_bad_segments_before_any_work(spark, data_dir, scratch):
+    import os
+    import pytest
+    root = f"{data_dir}/sf0.001"
+    args = (spark, spark.read.parquet(f"{root}/profile_lines.parquet"),
+            spark.read.parquet(f"{root}/status_lines.parquet"), spark.read.parquet(f"{root}/places.parquet"))
+    for kwargs in ({"tag": ".."}, {"tag": ""}, {"start": "2016.1.1"}):
+        out = f"{scratch}/r{len(os.listdir(scratch))}"
+        with pytest.raises(ValueError):
+            feed_queries.run_report_job(*args, out, **kwargs)
+        assert not os.path.exists(out)
