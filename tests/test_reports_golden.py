@@ -122,3 +122,10 @@ def test_term_daily_mentions_in_zone(spark):
     from tabletalk.plans.post_queries import term_daily_mentions_of
     got = {tuple(r) for r in term_daily_mentions_of(fixtures.posts(spark), "terraforming", "America/Chicago").collect()}
     assert got == {("2016.08.04", 3)}
+
+
+def test_account_stored_three_times_triples_its_daily_counts(spark):
+    acc = fixtures.accounts(spark, fixtures.ACCOUNTS + [fixtures.ACCOUNTS[0]] * 2)
+    got = rows(reports.hashtag_daily_counts(fixtures.posts(spark), acc))
+    assert got == [("DESIGNER", "2016.08.04", 3, 2016, 8, 4), ("DESIGNER", "2016.08.05", 4, 2016, 8, 5),
+                   ("OTHER", "2016.08.04", 1, 2016, 8, 4)]
