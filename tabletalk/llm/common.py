@@ -44,3 +44,18 @@ def is_held_out(doc_id: Column) -> Column:
 def is_learnable(doc_id: Column) -> Column:
     """True for rows whose labels a model may learn from; false for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 != 0, F.lit(False))
+
+
+def label_counts(df: DataFrame, label: str) -> dict:
+    """Rows per non-null label value; labels are a small set of class names."""
+    return {row[0]: row[1] for row in df.filter(F.col(label).isNotNull()).groupBy(label).count().collect()}
+
+
+def bounded_sample(df: DataFrame, label: str, key: str, counts: dict, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label (all, if there are fewer), chosen by a hash of ``key``."""
+    if not counts:
+        return df.filter(F.lit(False))
+    steps = 1 << 20
+    cut = F.coalesce(*[F.when(F.col(label) == value, F.lit(min(steps, steps * per_label // n + 1)))
+                       for value, n in sorted(counts.items(), key=lambda x: str(x[0]))])
+    return df.filter(F.pmod(F.xxhash64(key), F.lit(steps)) < cut)

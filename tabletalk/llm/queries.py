@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletalk.llm import quality_rules, simhash, token_counts
+from tabletalk.llm import (
+    byte_pairs,
+    decontamination,
+    language,
+    quality_model,
+    quality_rules,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
+from tabletalk.llm.common import is_held_out, is_learnable
 from tabletalk.sources import read_table
 
 
@@ -35,3 +46,61 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     groups = simhash.grouped(spark, read_table(spark, root, "documents"))
     return groups.select("doc_id", simhash.as_hex(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def _learnable(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose labels a model may learn from, with those labels where they exist."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text").filter(is_learnable(F.col("doc_id")))
+    return docs.join(read_table(spark, root, "labels"), "doc_id", "left")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, root, "documents")
+    model = language.train(docs.filter(is_learnable(F.col("doc_id"))))
+    found = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
+                        language.predicted(F.col("text"), model).alias("p"))
+    return found.select("doc_id", "held_out", "p.lang_pred", "p.score")
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from good and unlabelled ones."""
+    known = _learnable(spark, root).filter("quality IS NULL OR quality = 1")
+    model = quality_model.train(known.select("doc_id", "text", F.col("quality").isNotNull().alias("good")))
+    scored = read_table(spark, root, "documents").select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
+        quality_model.scores(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    model = toxicity.train(_learnable(spark, root).filter("toxic IS NOT NULL"))
+    scored = read_table(spark, root, "documents").select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
+        toxicity.scores(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of the item that it covers."""
+    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    found = docs.select("doc_id", F.explode(decontamination.leaked_items(docs["text"], benchmark)).alias("hit"))
+    return found.select("doc_id", F.col("hit.item_id").cast("long").alias("item_id"), "hit.matched", "hit.coverage")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all web pages, then look every address up in the capture index and read it back."""
+    manifest = warc.write_archives(spark, read_table(spark, root, "pages"))
+    folder, index_files = warc.build_index(spark, manifest)
+    captures = warc.find_captures(folder, index_files, manifest)
+    return warc.read_records(folder, captures, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, decode the tokens again and return digests of both."""
+    encoded = byte_pairs.encode(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,38 @@ SPACE = "▁"
 MAX_REMEMBERED = 400_000
 
 
+def merge_pairs(symbols: str, rank: Callable[[str], float | None]) -> tuple[list[str | None], int]:
+    """Merge adjacent parts, the pair of lowest rank (then the leftmost) first, until none is left.
+
+    Returns the parts, with None where a part was merged into the one before, and the number
+    of merges.
+    """
+    parts: list[str | None] = list(symbols)
+    n = len(parts)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    heap = [(r, i, 2) for i in range(n - 1) if (r := rank(symbols[i:i + 2])) is not None]
+    heapq.heapify(heap)
+    merges = 0
+    while heap:
+        _, left, length = heapq.heappop(heap)
+        right = after[left]
+        # An entry is out of date once either side has been merged into something else.
+        if parts[left] is None or right >= n or len(parts[left]) + len(parts[right]) != length:
+            continue
+        merged = parts[left] + parts[right]
+        parts[left], parts[right] = merged, None
+        merges += 1
+        follower = after[left] = after[right]
+        if follower < n:
+            before[follower] = left
+            if (r := rank(merged + parts[follower])) is not None:
+                heapq.heappush(heap, (r, left, length + len(parts[follower])))
+        leader = before[left]
+        if leader >= 0 and (r := rank(parts[leader] + merged)) is not None:
+            heapq.heappush(heap, (r, leader, len(parts[leader]) + length))
+    return parts, merges
+
+
 class PieceCounter(dict):
     """Maps a segment to its token count, counting it when it is first asked for.
 
@@ -39,32 +71,9 @@ class PieceCounter(dict):
         return count
 
     def merge_count(self, segment: str) -> int:
-        rank = self.pieces.get
-        parts: list[str | None] = list(segment)
-        n = len(parts)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(r, i, 2) for i in range(n - 1) if (r := rank(segment[i:i + 2])) is not None]
-        heapq.heapify(heap)
-        merges = 0
-        while heap:
-            _, left, length = heapq.heappop(heap)
-            right = after[left]
-            # An entry is out of date once either side has been merged into something else.
-            if parts[left] is None or right >= n or len(parts[left]) + len(parts[right]) != length:
-                continue
-            merged = parts[left] + parts[right]
-            parts[left], parts[right] = merged, None
-            merges += 1
-            follower = after[left] = after[right]
-            if follower < n:
-                before[follower] = left
-                if (r := rank(merged + parts[follower])) is not None:
-                    heapq.heappush(heap, (r, left, length + len(parts[follower])))
-            leader = before[left]
-            if leader >= 0 and (r := rank(parts[leader] + merged)) is not None:
-                heapq.heappush(heap, (r, leader, len(parts[leader]) + length))
+        parts, merges = merge_pairs(segment, self.pieces.get)
         fallback = sum(len(p.encode()) - 1 for p in parts if p is not None and len(p) == 1 and p not in self.pieces)
-        return n - merges + fallback
+        return len(segment) - merges + fallback
 
     def count(self, text: str) -> int:
         """Tokens of a whole text, with the leading space that the vocabulary expects."""
