@@ -11,6 +11,7 @@ from tabletalk.llm import (
     byte_pairs,
     decontamination,
     language,
+    personal_data,
     quality_model,
     quality_rules,
     simhash,
@@ -104,3 +105,14 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    docs = read_table(spark, root, "documents")
+    found = docs.select("doc_id", personal_data.all_spans(F.col("text"), personal_data.train(docs)).alias("found"))
+    counts = [F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS[:personal_data.BASE_KINDS])]
+    return found.select("doc_id", *counts,
+                        F.sha2(personal_data.as_text(F.col("found.base")), 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("found.spans")).alias("spans"))
