@@ -139,4 +139,5 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with unchanged columns."""
-    return judge(docs, text, rules).filter("kept").select("doc.*")
+    # One expression: Spark would copy the measures into each comparison of a pushed-down filter.
+    return docs.filter(let(measures(docs[text]), lambda m: ~fails_base(m) & (F.size(broken_rules(m, rules)) == 0)))
