@@ -65,8 +65,9 @@ def text_day_bounds(start: dt.date, end: dt.date) -> tuple[str, str]:
     The local date written in a strict date text is within one day of the UTC
     day, and the day in any zone is within one day of the UTC day, so a two-day
     margin is safe.  The bounds compare as plain strings, which lets Parquet
-    skip row groups and pages on the raw column.
+    skip row groups and pages on the raw column.  Past either end of the calendar
+    the bound is a text that sorts before or after every date.
     """
-    low = start - dt.timedelta(days=2)
-    high = end + dt.timedelta(days=3)
-    return low.strftime("%Y.%m.%d"), high.strftime("%Y.%m.%d")
+    low = (start - dt.timedelta(days=2)).isoformat() if (start - dt.date.min).days >= 2 else ""
+    high = (end + dt.timedelta(days=3)).isoformat() if (dt.date.max - end).days >= 3 else "~"
+    return low.replace("-", "."), high.replace("-", ".")

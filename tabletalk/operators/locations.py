@@ -65,12 +65,12 @@ def attach_coordinates(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
                       F.coalesce("c_lon", F.lit(0.0)).alias("geoLon"))
 
 
-def top_locations(accounts: DataFrame, gazetteer: DataFrame, candidates: int | None = 2000,
+def top_locations(accounts: DataFrame, gazetteer: DataFrame, candidates: int | None = None,
                   k: int = 25) -> DataFrame:
     """The k most common locations after resolving, with coordinates, in rank order.
 
-    With ``candidates`` set, only that many raw locations (by count) are resolved,
-    as a geocoding quota would; ``None`` resolves all of them.
+    All locations are resolved by default; with ``candidates`` set, only that many
+    raw ones (by count) are, as under a geocoding quota.
     Columns: location, count, geoLat, geoLon, rank_no.
     """
     counts = location_counts(accounts)

@@ -52,6 +52,13 @@ def date_range(start: str | dt.date, end: str | dt.date) -> tuple[dt.date, dt.da
     return parse_day(start), parse_day(end)
 
 
+def _within(start: dt.date, end: dt.date, margin: int = 0) -> Column:
+    """``createdDay`` lies in [start, end], widened by ``margin`` days on either side."""
+    # Cast from text: years before 1000 cannot be passed as date literals.
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (start, end))
+    return F.col("createdDay").between(F.date_sub(first, margin), F.date_add(last, margin))
+
+
 def counted_posts_in_range(posts: DataFrame, start: str | dt.date, end: str | dt.date,
                            tz: str = "UTC") -> DataFrame:
     """Counted posts whose day in ``tz`` lies in ``[start, end]``.
@@ -63,7 +70,7 @@ def counted_posts_in_range(posts: DataFrame, start: str | dt.date, end: str | dt
     lo, hi = date_range(start, end)
     text_lo, text_hi = text_day_bounds(lo, hi)
     pre = posts.filter((F.col("createdDate") >= text_lo) & (F.col("createdDate") < text_hi))
-    return counted_posts(pre, tz).filter(F.col("createdDay").between(F.lit(lo), F.lit(hi)))
+    return counted_posts(pre, tz).filter(_within(lo, hi))
 
 
 def posts_in_range(posts: DataFrame, start: str | dt.date, end: str | dt.date, tz: str = "UTC",
@@ -79,8 +86,9 @@ def posts_in_range(posts: DataFrame, start: str | dt.date, end: str | dt.date, t
         return counted_posts_in_range(posts, start, end, tz)
     lo, hi = date_range(start, end)
     if tz != "UTC":
-        posts = posts.withColumn("createdDay", local_day(F.col("createdAt"), tz))
-    return posts.filter(F.col("createdDay").between(F.lit(lo), F.lit(hi)))
+        # A day in any zone is within one day of the stored UTC day, which prunes partitions.
+        posts = posts.filter(_within(lo, hi, margin=1)).withColumn("createdDay", local_day(F.col("createdAt"), tz))
+    return posts.filter(_within(lo, hi))
 
 
 def has_hashtag(tag: str) -> Column:

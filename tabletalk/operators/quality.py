@@ -6,22 +6,28 @@ cannot be found, and handles that do not belong to the id that used them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletalk.schemas import ACCOUNT_FIELDS, POST_FIELDS
 
 
+def _row_digest(df: DataFrame, fields: list[str]) -> Column:
+    """A digest that is equal for rows with equal fields, nulls included."""
+    # Adding zero turns -0.0 into 0.0, which grouping also holds equal.
+    same = [(F.col(f) + 0.0).alias(f) if df.schema[f].dataType.typeName() == "double" else F.col(f) for f in fields]
+    return F.sha2(F.to_json(F.struct(*same), {"ignoreNullFields": "false"}), 256).alias("_version")
+
+
 def duplicate_posts(posts: DataFrame) -> DataFrame:
     """Post ids stored more than once: copies, distinct versions, highest counts.
 
-    Identical rows are collapsed first (grouping treats null as equal to null
-    and compares arrays element by element), then versions are counted per id.
-    Rows are clustered by id once: that partitioning already satisfies both
-    groupings, so full rows cross the network a single time.
+    Versions are told apart by a digest of the whole row, so only ids, digests and
+    counters are shuffled, and copies are combined before.
     """
-    versions = (posts.repartition("statusID").groupBy(*POST_FIELDS)
-                .agg(F.count(F.lit(1)).alias("_copies")))
+    versions = posts.groupBy("statusID", _row_digest(posts, POST_FIELDS)).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("retweetCount").alias("retweetCount"),
+        F.max("favoriteCount").alias("favoriteCount"))
     return (versions.groupBy("statusID")
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("variants"),
                  F.max("retweetCount").alias("max_retweetCount"),
@@ -31,8 +37,8 @@ def duplicate_posts(posts: DataFrame) -> DataFrame:
 
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     """Account ids listed more than once: copies, distinct versions, distinct handles."""
-    versions = (accounts.repartition("twitterID").groupBy(*ACCOUNT_FIELDS)
-                .agg(F.count(F.lit(1)).alias("_copies")))
+    versions = accounts.groupBy("twitterID", "screenName", _row_digest(accounts, ACCOUNT_FIELDS)).agg(
+        F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("twitterID")
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("variants"),
                  F.countDistinct("screenName").alias("handles"))

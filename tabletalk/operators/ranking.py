@@ -26,6 +26,11 @@ def top_k(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
 
 def top_k_ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank_no",
                  partition_by: list[str] | None = None) -> DataFrame:
-    """At most k rows per group with a 1-based rank; ties never extend the list."""
+    """At most k rows per group with a 1-based rank; ties never extend the list.
+
+    Without groups the window would gather all rows in one task, so they are cut to k first.
+    """
+    if not partition_by:
+        df = top_k(df, order, k)
     w = Window.partitionBy(*(partition_by or [])).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)

@@ -13,8 +13,8 @@ shared checkpoint folder (``spark.checkpoint.dir``) and read their result back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,33 +46,33 @@ REPORT_SCHEMAS = {
 # ingestion
 
 
+def _stored(parsed: DataFrame, purpose: str) -> DataFrame:
+    """Parsed lines written once to shared storage, so that later reads survive lost executors."""
+    spark = parsed.sparkSession
+    path = new_run_folder(spark, purpose)
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 def ingest_post_feed(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Parse post lines once; write valid posts partitioned by ``createdDay`` and
     rejected lines to the quarantine, each folder replaced.
 
-    The parsed lines are persisted on executor disk for the two writes, so the
-    JSON is parsed once; lost blocks are recomputed from the source.
     """
-    parsed = parse_post_lines(lines).persist(StorageLevel.DISK_ONLY)
-    try:
-        # Rebalancing on the partition column lets adaptive execution cut each day
-        # into right-sized files (splitting a busy day, merging quiet ones) instead
-        # of every task writing a small file into every day it happens to touch.
-        (valid_posts(parsed).hint("rebalance", "createdDay")
-         .write.mode("overwrite").partitionBy("createdDay").parquet(table_path))
-        rejected_post_lines(parsed).hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = _stored(parse_post_lines(lines), "parsed-posts")
+    # Rebalancing on the partition column lets adaptive execution cut each day
+    # into right-sized files (splitting a busy day, merging quiet ones) instead
+    # of every task writing a small file into every day it happens to touch.
+    (valid_posts(parsed).hint("rebalance", "createdDay")
+     .write.mode("overwrite").partitionBy("createdDay").parquet(table_path))
+    rejected_post_lines(parsed).hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
 
 
 def ingest_account_feed(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Parse account lines once; write valid accounts and the quarantine."""
-    parsed = parse_account_lines(lines).persist(StorageLevel.DISK_ONLY)
-    try:
-        valid_accounts(parsed).hint("rebalance").write.mode("overwrite").parquet(table_path)
-        rejected_account_lines(parsed).hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = _stored(parse_account_lines(lines), "parsed-accounts")
+    valid_accounts(parsed).hint("rebalance").write.mode("overwrite").parquet(table_path)
+    rejected_account_lines(parsed).hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
 
 
 def read_ingested_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -88,16 +88,11 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored feed table, spread over the cluster when it arrives in fewer splits
-    than there are cores (a single large file or row group is read by one task;
-    parsing is the expensive step, so it is worth one round-robin shuffle of the
-    raw lines).  Feeds stored in many files are left as they are."""
+def read_feed(spark: SparkSession, root: str, name: str, spread: int | None = None) -> DataFrame:
+    """A stored feed table.  ``spread`` deals the raw lines out to that many tasks first,
+    which is worth a shuffle for a feed stored as one large row group."""
     lines = read_table(spark, root, name)
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    return lines if spread is None else lines.repartition(spread)
 
 
 def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +260,7 @@ def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines:
                    n: int = DEFAULT_N) -> DataFrame:
     """Ingest both feeds, write the five reports below ``out_root``, return their paths.
 
-    The ingested tables and the quarantine are written below ``out_root/_tables``;
+    Each run writes its ingested tables and quarantine to a folder of its own below ``out_root/_tables``;
     every report reads those written tables, so the feeds are parsed once and a
     lost executor never reaches back to the raw lines.  Each report replaces only
     its own folder, so a rerun after a stop leaves every folder complete.
@@ -283,7 +278,7 @@ def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines:
     date_range(start, end)
     paths = {name: report_path(out_root, *parts) for name, parts in segments.items()}
 
-    tables = f"{out_root.rstrip('/')}/_tables"
+    tables = f"{out_root.rstrip('/')}/_tables/{uuid.uuid4().hex[:12]}"
     ingest_post_feed(status_lines, f"{tables}/posts", f"{tables}/quarantine_posts")
     ingest_account_feed(profile_lines, f"{tables}/accounts", f"{tables}/quarantine_accounts")
     posts = read_ingested_posts(spark, f"{tables}/posts")

@@ -66,6 +66,7 @@ FROM resolved r LEFT JOIN places p ON p.query = r.location"""
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
     accounts, places = _inputs(spark, root)
+    # This report is defined with the geocoding quota; top_locations_uncapped has none.
     return reports.top_locations(accounts, places, DEFAULT_CANDIDATES, DEFAULT_LOCATIONS_K)
 
 

@@ -25,13 +25,13 @@ from tabletalk.operators.authors import daily_counts_by_id, user_engagement
 from tabletalk.operators.hashtags import hashtag_counts, hashtag_summary_rows
 from tabletalk.operators.posts import counted_posts, has_hashtag, mentions, posts_in_range, with_day_parts
 from tabletalk.operators.ranking import top_k, top_k_ranked
-from tabletalk.schemas import (DEFAULT_CANDIDATES, DEFAULT_END, DEFAULT_LOCATIONS_K, DEFAULT_N,
+from tabletalk.schemas import (DEFAULT_END, DEFAULT_LOCATIONS_K, DEFAULT_N,
                                DEFAULT_START, DEFAULT_TAG, DEFAULT_TERM, KNOWN_CATEGORIES)
 
 Day = str | dt.date
 
 
-def top_locations(accounts: DataFrame, gazetteer: DataFrame, candidates: int | None = DEFAULT_CANDIDATES,
+def top_locations(accounts: DataFrame, gazetteer: DataFrame, candidates: int | None = None,
                   k: int = DEFAULT_LOCATIONS_K) -> DataFrame:
     """Columns: location, count, geoLat, geoLon (rank order)."""
     return loc.top_locations(accounts, gazetteer, candidates, k).drop("rank_no")

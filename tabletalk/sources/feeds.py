@@ -24,8 +24,15 @@ _CORRUPT = "_corrupt_record"
 MALFORMED = "malformed_json"
 
 
-def _variant_struct(fields: list[str]) -> str:
-    return ", ".join(f"`{f}` variant" for f in fields) + f", `{_CORRUPT}` string"
+# A line is parsed inside this frame: the parser ignores text after the first value, so the
+# closing field is only read if the line is one complete JSON value.
+_FRAME = ('{"record":', ',"complete":true}')
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+
+
+def _framed_struct(fields: list[str]) -> str:
+    inner = ", ".join(f"`{f}`: variant" for f in fields)
+    return f"record struct<{inner}>, complete boolean, `{_CORRUPT}` string"
 
 
 def _kind(v: Column) -> Column:
@@ -92,13 +99,14 @@ def _first_failure(checks: list[tuple[str, Column]], parsed_ok: Column) -> Colum
 
 
 def _parsed(lines: DataFrame, fields: list[str], line_col: str) -> tuple[DataFrame, Column]:
-    j = F.from_json(F.col(line_col), _variant_struct(fields),
-                    {"columnNameOfCorruptRecord": _CORRUPT})
+    framed = F.concat(F.lit(_FRAME[0]), F.col(line_col), F.lit(_FRAME[1]))
+    j = F.from_json(framed, _framed_struct(fields), _STRICT)
     # The parsed struct is produced by a one-element generator.  Filters on the
     # validation result cannot be pushed below a generator, so Catalyst never
     # copies the JSON parse into each field test: every line is parsed once.
     out = lines.select("*", F.explode(F.array(j)).alias("_j"))
-    parsed_ok = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    parsed_ok = (F.col("_j.record").isNotNull() & F.coalesce("_j.complete", F.lit(False))
+                 & F.col(f"_j.{_CORRUPT}").isNull())
     return out, parsed_ok
 
 
@@ -111,7 +119,7 @@ def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     text); tags an array of strings with no null; the date strict.
     """
     df, parsed_ok = _parsed(lines, POST_FIELDS, line_col)
-    v = {f: F.col(f"_j.{f}") for f in POST_FIELDS}
+    v = {f: F.col(f"_j.record.{f}") for f in POST_FIELDS}
     fields = {
         "statusID": _long_field(v["statusID"]),
         "userID": _long_field(v["userID"]),
@@ -139,7 +147,7 @@ def parse_account_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     no trimming.
     """
     df, parsed_ok = _parsed(lines, ACCOUNT_FIELDS, line_col)
-    v = {f: F.col(f"_j.{f}") for f in ACCOUNT_FIELDS}
+    v = {f: F.col(f"_j.record.{f}") for f in ACCOUNT_FIELDS}
     fields = {
         "twitterID": _long_field(v["twitterID"]),
         "userName": _optional_text_field(v["userName"]),
@@ -210,11 +218,14 @@ def read_feed_text(spark, path: str, numbered: bool = True) -> DataFrame:
                     F.regexp_replace("line", r"\r\z", "").alias("line")))
 
 
-def read_posts(spark, path: str, tz: str = "UTC") -> DataFrame:
-    """Valid posts, with date columns, from JSON-lines files (bad lines left out)."""
-    return valid_posts(parse_post_lines(read_feed_text(spark, path)), tz)
+def read_posts(spark, path: str, tz: str = "UTC", numbered: bool = False) -> DataFrame:
+    """Valid posts, with date columns, from JSON-lines files (bad lines left out).
+
+    Large files are read in parallel splits; ``numbered`` gives line numbers instead.
+    """
+    return valid_posts(parse_post_lines(read_feed_text(spark, path, numbered)), tz)
 
 
-def read_accounts(spark, path: str) -> DataFrame:
-    """Valid accounts, with placeholders and cleaned locations, from JSON-lines files."""
-    return valid_accounts(parse_account_lines(read_feed_text(spark, path)))
+def read_accounts(spark, path: str, numbered: bool = False) -> DataFrame:
+    """Valid accounts, with placeholders and cleaned locations; files are read as in ``read_posts``."""
+    return valid_accounts(parse_account_lines(read_feed_text(spark, path, numbered)))

@@ -37,8 +37,6 @@ LATENESS_LIMIT_HOURS = 48
 # How long the daily series remembers a post id: the lateness limit plus a day
 # of slack for feeds whose arrival clock runs behind the posts' clocks.
 DEDUP_HORIZON = "72 hours"
-# Arrival-time watermark of the reject counts; older hours are final.
-REJECT_WATERMARK = "24 hours"
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -84,14 +82,17 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def start_reject_counts(lines: DataFrame, quarantine_path: str, counts_path: str, checkpoint_path: str,
                         trigger: dict | None = None) -> list[StreamingQuery]:
-    """Quarantine the rejected lines and count them per arrival hour and reason."""
+    """Quarantine the rejected lines and count them per arrival hour and reason.
+
+    Hours stay open, so lines of a collector's backlog count too; the state is one row per
+    hour and reason.
+    """
     parsed = parse_post_lines(lines)
     trig = trigger or DEFAULT_TRIGGER
     quarantine = (rejected_post_lines(parsed).writeStream.format("parquet")
                   .option("checkpointLocation", f"{checkpoint_path}/quarantine").trigger(**trig)
                   .start(quarantine_path))
     counts = (parsed.filter(F.col("reason").isNotNull())
-              .withWatermark("received_at", REJECT_WATERMARK)
               .groupBy(F.window("received_at", "1 hour"), "reason")
               .agg(F.count(F.lit(1)).alias("lines"))
               .select(F.col("window.start").alias("arrival_hour"), "reason", "lines"))
