@@ -255,6 +255,9 @@ def read_records(folder: str, captures: DataFrame, with_payload: bool = True) ->
                     rows = []
             yield _batch(rows, RECORD_ARROW)
 
-    return captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions(
+    # A stated number of tasks: capture rows are small, so adaptive execution would merge them into
+    # one task, though the records that they point to are large.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return captures.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions(
         "file", "offset").mapInArrow(read, "page_id long, record_type string, refers_to long, payload_digest string, "
                                            "payload_bytes long, payload binary")
