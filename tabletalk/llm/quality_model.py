@@ -90,7 +90,11 @@ def _descend(gradient, size: int, steps: int = 600, rate: float = 0.05) -> np.nd
 
 
 def fit(good: np.ndarray, unlabelled: np.ndarray) -> Model:
-    """Estimate the class prior, then minimise the non-negative risk with the logistic loss."""
+    """Estimate the class prior, then minimise the non-negative risk with the sigmoid loss.
+
+    That loss is bounded.  With an unbounded one, a prior that is two points too high already
+    takes off more loss than the bad texts cause, and their scores rise to make up for it.
+    """
     both = np.concatenate([good, unlabelled])
     penalty = 10 / len(both)
     edges = np.quantile(both, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
@@ -118,12 +122,11 @@ def fit(good: np.ndarray, unlabelled: np.ndarray) -> Model:
 
     def risk_gradient(w: np.ndarray) -> np.ndarray:
         sp, su = sigmoid(p @ w), sigmoid(u @ w)
-        as_bad = np.log1p(np.exp(np.clip(u @ w, -30, 30))).mean() - prior * np.log1p(
-            np.exp(np.clip(p @ w, -30, 30))).mean()
-        bad = u.T @ su / len(u) - prior * p.T @ sp / len(p)
-        if as_bad < 0:  # the estimate overfits: step back instead of below zero
+        as_good = prior * p.T @ (sp * (1 - sp)) / len(p)
+        bad = u.T @ (su * (1 - su)) / len(u) - as_good
+        if su.mean() < prior * sp.mean():  # the estimate overfits: step back instead of below zero
             return -bad
-        return prior * p.T @ (sp - 1) / len(p) + bad + penalty * w
+        return bad - as_good + penalty / 10 * w
 
     w = _descend(risk_gradient, p.shape[1])
     return Model(edges, w[:-1].reshape(len(FEATURES), BINS), float(w[-1]), prior)
