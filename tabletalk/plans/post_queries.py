@@ -168,20 +168,20 @@ GROUP BY createdDay"""
 def author_activity_of(posts: DataFrame) -> DataFrame:
     """Per author id: posts, active days, first/last day, engagement, distinct tags.
 
-    Days and tags are counted distinct in two separate aggregates over the same
-    counted posts; each is partially aggregated per (author, value) before its
-    shuffle, which keeps a very busy author from landing in one task whole.
+    Every post becomes one row with its day and engagement and one row per distinct tag.
+    These are first aggregated per (author, day, tag), which keeps a very busy author from
+    landing in one task whole, and posts are scanned once.
     """
-    counted = counted_posts(posts)
-    main = counted.groupBy("userID").agg(
-        F.count(F.lit(1)).alias("posts"), F.countDistinct("createdDay").alias("active_days"),
-        F.min("createdDay").alias("first_day"), F.max("createdDay").alias("last_day"),
-        F.sum(engagement()).alias("totalLR"))
-    tags = (counted.select("userID", F.explode("hashTags").alias("t"))
-            .groupBy("userID").agg(F.countDistinct("t").alias("distinct_tags")))
-    return (main.join(tags, "userID", "left")
-            .select("userID", "posts", "active_days", "first_day", "last_day", "totalLR",
-                    F.coalesce("distinct_tags", F.lit(0)).cast("long").alias("distinct_tags")))
+    day, tag = F.col("createdDay"), F.lit(None).cast("string")
+    facts = F.concat(
+        F.array(F.struct(day.alias("day"), tag.alias("tag"), engagement().alias("lr"))),
+        F.transform(F.array_distinct("hashTags"), lambda t: F.struct(
+            F.lit(None).cast("date").alias("day"), t.alias("tag"), F.lit(0).cast("long").alias("lr"))))
+    cells = (counted_posts(posts).select("userID", F.explode(facts).alias("f"))
+             .groupBy("userID", "f.day", "f.tag").agg(F.count("f.day").alias("n"), F.sum("f.lr").alias("lr")))
+    return cells.groupBy("userID").agg(
+        F.sum("n").alias("posts"), F.count("day").alias("active_days"), F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"), F.sum("lr").alias("totalLR"), F.count("tag").alias("distinct_tags"))
 
 
 def author_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -201,14 +201,9 @@ GROUP BY c.userID"""
 
 def hydrated_mentions_of(posts: DataFrame, lookup_replies: DataFrame, term: str = DEFAULT_TERM,
                          n: int = DEFAULT_N) -> DataFrame:
-    """Latest mentions with the full text from stored lookups where one exists.
-
-    The n listed ids are broadcast (n rows, fixed by the parameter) to cut the
-    decoded texts down before they are attached.
-    """
+    """Latest mentions with the full text from stored lookups where one exists."""
     latest = reports.latest_mentions(posts, term, n)
-    ids = latest.select("statusID").distinct()
-    texts = decode_status_texts(lookup_replies).join(F.broadcast(ids), "statusID")
+    texts = decode_status_texts(lookup_replies)
     joined = latest.join(texts.withColumnRenamed("statusText", "_full"), "statusID", "left")
     return (joined.orderBy(F.col("createdDate").desc(), F.col("statusID").desc())
             .select("userName", "statusID", "createdDate",

@@ -12,9 +12,9 @@ Jobs:
     ingest      valid posts -> Parquet table partitioned by createdDay (file
                 sink, exactly once); rejected lines -> quarantine table
     rejects     quarantine table, plus rejected lines per arrival hour and reason
-    daily tags  posts per (lower-cased tag, UTC day); each post once, deliveries
-                more than 48 hours after the post's time dropped
-    top tags    occurrences per exact tag, each post once
+    daily tags  posts per (lower-cased tag, UTC day); each post through its first
+                delivery, dropped if that came over 48 hours after the post's time
+    top tags    occurrences per exact tag, each post through its first delivery
     mentions    the latest n posts mentioning a term
 """
 
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DateType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from tabletalk.functions.text import embed_url, mentions_term
 from tabletalk.operators.posts import distinct_lower_tags
@@ -32,11 +32,8 @@ from tabletalk.schemas import FEED_LINE_SCHEMA, POST_DERIVED_SCHEMA, REJECT_SCHE
 from tabletalk.sources.feeds import parse_post_lines, rejected_post_lines, valid_posts
 from tabletalk.streaming.sinks import batch_log_writer, latest_per_key, read_batch_log
 
-# A delivery later than this after the post's own time is not counted by the daily series.
+# A post first delivered later than this after its own time is not counted by the daily series.
 LATENESS_LIMIT_HOURS = 48
-# How long the daily series remembers a post id: the lateness limit plus a day
-# of slack for feeds whose arrival clock runs behind the posts' clocks.
-DEDUP_HORIZON = "72 hours"
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -109,60 +106,48 @@ def read_reject_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     return latest_per_key(read_batch_log(spark, counts_path, REJECT_COUNT_SCHEMA), ["arrival_hour", "reason"])
 
 
-def start_daily_hashtag_counts(lines: DataFrame, counts_path: str, checkpoint_path: str,
-                               trigger: dict | None = None) -> list[StreamingQuery]:
-    """Posts per (lower-cased tag, UTC day), each post once, very late deliveries dropped.
+FIRST_DELIVERY_SCHEMA = StructType([
+    StructField("statusID", LongType()), StructField("received_at", TimestampType()),
+    StructField("createdAt", TimestampType()), StructField("hashTags", ArrayType(StringType()))])
 
-    A delivery counts only when it arrives within the lateness limit of the
-    post's own instant; every later delivery of the same post is later still,
-    so dropping late deliveries before de-duplication is the same as keeping
-    the first delivery and dropping it when late.  De-duplication by statusID
-    then needs to remember an id only for the lateness horizon, which bounds
-    the state by the arrival rate, not by the feed's history.
+
+def start_first_deliveries(lines: DataFrame, table_path: str, checkpoint_path: str,
+                           trigger: dict | None = None) -> list[StreamingQuery]:
+    """The tags of every post as its first accepted delivery gives them.
+
+    First means the smallest (received_at, file_name, line_no), in whatever order the lines
+    are read: a delivery that is read late but arrived earlier replaces the stored one.
+    There is no watermark, so a collector's backlog counts however old it is.  The state
+    holds one small row per post; sessions from ``build_session`` keep it in the RocksDB
+    state store (on local disk, checkpointed) rather than in executor memory.
     """
     accepted = parse_post_lines(lines).filter(F.col("reason").isNull())
-    on_time = accepted.filter(
-        F.col("received_at") <= F.col("createdAt") + F.make_dt_interval(hours=F.lit(LATENESS_LIMIT_HOURS)))
-    unique = on_time.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["statusID"])
-    day = F.date_from_unix_date(F.floor(F.unix_micros("createdAt") / F.lit(86_400_000_000)).cast("int"))
-    counts = (unique.select(F.explode(distinct_lower_tags()).alias("hashTag"), day.alias("createdDay"))
-              .groupBy("hashTag", "createdDay").agg(F.count(F.lit(1)).alias("count")))
-    q = (counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(counts_path))
+    firsts = accepted.groupBy("statusID").agg(F.min(F.struct(
+        "received_at", "file_name", "line_no", "createdAt", "hashTags")).alias("first"))
+    q = (firsts.select("statusID", "first.received_at", "first.createdAt", "first.hashTags")
+         .writeStream.outputMode("update").foreachBatch(batch_log_writer(table_path))
          .option("checkpointLocation", checkpoint_path).trigger(**(trigger or DEFAULT_TRIGGER)).start())
     return [q]
 
 
-DAILY_TAG_SCHEMA = StructType([StructField("hashTag", StringType()), StructField("createdDay", DateType()),
-                               StructField("count", LongType())])
+def read_first_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
+    return latest_per_key(read_batch_log(spark, table_path, FIRST_DELIVERY_SCHEMA), ["statusID"])
 
 
-def read_daily_hashtag_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    latest = latest_per_key(read_batch_log(spark, counts_path, DAILY_TAG_SCHEMA), ["hashTag", "createdDay"])
-    return latest.select("hashTag", F.date_format("createdDay", "yyyy.MM.dd").alias("shortDate"), "count")
-
+def read_daily_hashtag_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Posts per (lower-cased tag, UTC day), without those first delivered too late."""
+    on_time = read_first_deliveries(spark, table_path).filter(
+        F.col("received_at") <= F.col("createdAt") + F.make_dt_interval(hours=F.lit(LATENESS_LIMIT_HOURS)))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("createdAt") / F.lit(86_400_000_000)).cast("int"))
+    counts = (on_time.select(F.explode(distinct_lower_tags()).alias("hashTag"), day.alias("createdDay"))
+              .groupBy("hashTag", "createdDay").agg(F.count(F.lit(1)).alias("count")))
+    return counts.select("hashTag", F.date_format("createdDay", "yyyy.MM.dd").alias("shortDate"), "count")
 
-def start_top_hashtag_counts(lines: DataFrame, counts_path: str, checkpoint_path: str,
-                             trigger: dict | None = None) -> list[StreamingQuery]:
-    """Running occurrences per exact tag, each post counted through one delivery.
 
-    Re-deliveries may come days later, so the id set is kept for the whole
-    feed; sessions from ``build_session`` keep it in the RocksDB state store
-    (on local disk, checkpointed) rather than in executor memory.
-    """
-    accepted = parse_post_lines(lines).filter(F.col("reason").isNull())
-    unique = accepted.dropDuplicates(["statusID"])
-    counts = (unique.select(F.explode("hashTags").alias("hashTag"))
+def read_top_hashtags(spark: SparkSession, table_path: str, k: int = 10) -> DataFrame:
+    """The k exact tags with the most occurrences."""
+    counts = (read_first_deliveries(spark, table_path).select(F.explode("hashTags").alias("hashTag"))
               .groupBy("hashTag").agg(F.count(F.lit(1)).alias("count")))
-    q = (counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(counts_path))
-         .option("checkpointLocation", checkpoint_path).trigger(**(trigger or DEFAULT_TRIGGER)).start())
-    return [q]
-
-
-TAG_COUNT_SCHEMA = StructType([StructField("hashTag", StringType()), StructField("count", LongType())])
-
-
-def read_top_hashtags(spark: SparkSession, counts_path: str, k: int = 10) -> DataFrame:
-    counts = latest_per_key(read_batch_log(spark, counts_path, TAG_COUNT_SCHEMA), ["hashTag"])
     ranked = top_k_ranked(counts, count_order("hashTag"), k, "rank_no")
     return ranked.select(F.col("rank_no").cast("int"), "hashTag", "count").orderBy("rank_no")
 

@@ -61,18 +61,34 @@ def test_ingest_and_quarantine(spark, scratch):
 
 
 def test_daily_counts_dedupe_and_lateness(spark, scratch):
-    run_twice(spark, scratch, lambda s: jobs.start_daily_hashtag_counts(s, f"{scratch}/c", f"{scratch}/ck"))
+    run_twice(spark, scratch, lambda s: jobs.start_first_deliveries(s, f"{scratch}/c", f"{scratch}/ck"))
     got = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
     assert got == {("meeplefest2016", "2016.08.04", 1), ("x", "2016.08.04", 2), ("y", "2016.08.06", 1)}
 
 
 def test_top_hashtags_count_each_post_once(spark, scratch):
-    run_twice(spark, scratch, lambda s: jobs.start_top_hashtag_counts(s, f"{scratch}/c", f"{scratch}/ck"))
+    run_twice(spark, scratch, lambda s: jobs.start_first_deliveries(s, f"{scratch}/c", f"{scratch}/ck"))
     got = [tuple(r) for r in jobs.read_top_hashtags(spark, f"{scratch}/c", 10).collect()]
     assert got == [(1, "x", 2), (2, "late", 1), (3, "MeepleFest2016", 1), (4, "meeplefest2016", 1),
                    (5, "Y", 1)]
 
 
+def test_tags_come_from_the_first_delivery(spark, scratch):
+    """Re-deliveries with other tags, in one micro-batch and read four days out of order."""
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    created = "2016.08.04 10:00:00 +0000"
+    chunks = [[("b", 2, at(2), post(1, created, ["second"])), ("b", 1, at(2), post(1, created, ["first"])),
+               ("b", 3, at(96), post(2, created, ["late"])), ("b", 4, at(96), post(3, created, ["too", "late"]))],
+              [("a", 1, at(1), post(2, created, ["backlog"]))]]
+    land(spark, f"{scratch}/landing", enumerate(chunks))
+    jobs.run_to_end(jobs.start_first_deliveries(
+        jobs.feed_stream(spark, f"{scratch}/landing/*", 1), f"{scratch}/c", f"{scratch}/ck"))
+    tags = {r.hashTag for r in jobs.read_top_hashtags(spark, f"{scratch}/c", 10).collect()}
+    assert tags == {"first", "backlog", "too", "late"}
+    daily = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
+    assert daily == {("first", "2016.08.04", 1), ("backlog", "2016.08.04", 1)}
+
+
 def test_latest_mentions_keep_every_delivery(spark, scratch):
     run_twice(spark, scratch, lambda s: jobs.start_latest_mentions(s, "orbit%night", 3, f"{scratch}/m",
                                                                    f"{scratch}/ck"))
@@ -103,7 +119,7 @@ def test_stop_in_the_middle_then_resume(spark, scratch):
     def start_all():
         lines = jobs.feed_stream(spark, f"{landing}/*", 1)
         return (jobs.start_ingest(lines, f"{scratch}/posts", f"{scratch}/q", f"{scratch}/ck_i")
-                + jobs.start_daily_hashtag_counts(lines, f"{scratch}/c", f"{scratch}/ck_c"))
+                + jobs.start_first_deliveries(lines, f"{scratch}/c", f"{scratch}/ck_c"))
 
     stop_after_first_batch(start_all())
     jobs.run_to_end(start_all())
