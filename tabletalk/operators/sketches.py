@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabletalk.functions.numbers import engagement
 from tabletalk.operators.posts import distinct_lower_tags
+from tabletalk.session import stored
 
 # Relative standard deviation of the distinct-count sketch (2^14 registers).
 DISTINCT_RSD = 0.01
@@ -67,12 +68,14 @@ def engagement_quantiles(posts: DataFrame, accounts: DataFrame,
     per category for 64-bit sums of two 32-bit counts, far fewer in practice),
     which locates the bucket holding each quantile's rank; a second running sum
     then orders only the distinct values of those buckets (at most 4096 each).
+    Both read the histogram from shared storage, so posts are scanned once, when
+    this function is called.
     """
     hist = posts.groupBy("userName", engagement().alias("value")).agg(F.count(F.lit(1)).alias("w"))
     acc = accounts.groupBy(F.col("screenName").alias("_handle"), "userType").agg(F.count(F.lit(1)).alias("_m"))
-    by_type = (hist.join(acc, hist["userName"] == acc["_handle"], "inner")
+    by_type = stored(hist.join(acc, hist["userName"] == acc["_handle"], "inner")
                .groupBy("userType", "value").agg(F.sum(F.col("w") * F.col("_m")).alias("w"))
-               .withColumn("bucket", F.floor(F.col("value") / F.lit(QUANTILE_BUCKET))))
+               .withColumn("bucket", F.floor(F.col("value") / F.lit(QUANTILE_BUCKET))), "engagement-histogram")
     buckets = by_type.groupBy("userType", "bucket").agg(F.sum("w").alias("bw"))
     running = Window.partitionBy("userType").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     buckets = (buckets.withColumn("_hi", F.sum("bw").over(running))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tabletalk.operators import hashtags as tags_op
 from tabletalk.operators import sketches
-from tabletalk.operators.authors import account_multiplicity, join_by_id
+from tabletalk.operators.authors import account_multiplicity
 from tabletalk.operators.posts import counted_posts, counted_posts_in_range, has_hashtag, with_day_parts
 from tabletalk.plans import reports
 from tabletalk.plans.sql_common import COUNTED_POSTS_CTE, IN_RANGE_CTE
 from tabletalk.schemas import DEFAULT_END, DEFAULT_START, DEFAULT_TAG
+from tabletalk.session import stored
 from tabletalk.sources.tables import read_table
 
 # Tag used by the plain tag filter, which has no default of its own.
@@ -135,18 +136,20 @@ def hashtag_summary_per_category(spark: SparkSession, root: str) -> DataFrame:
     """The summary report within each author category (authors joined by id).
 
     Tag occurrences are counted per (author, tag) and account rows per (id,
-    category) before the join, then summed per (category, tag); categories whose
-    joined posts carry no tags still get both summary rows.
+    category) before the join, then summed per (category, tag).  A post without tags
+    counts under a null tag, so that categories whose joined posts carry no tags still
+    get both summary rows.  The sums are stored, so posts are scanned once.
     """
     posts = _in_range(spark, root)
     accounts = read_table(spark, root, "gamer_accounts")
-    per_author = tags_op.hashtag_counts(posts, ["userID"])
+    per_author = (posts.select("userID", F.explode_outer("hashTags").alias("hashTag"))
+                  .groupBy("userID", "hashTag").agg(F.count(F.lit(1)).alias("count")))
     acc = account_multiplicity(accounts, "twitterID", ["userType"])
     joined = per_author.join(acc, per_author["userID"] == acc["twitterID"], "inner")
-    counts = joined.groupBy("userType", "hashTag").agg(F.sum(F.col("count") * F.col("_m")).alias("count"))
-    categories = join_by_id(posts.select("userID").distinct(), accounts.select("twitterID", "userType").distinct(),
-                            ["userType"])
-    rows = tags_op.hashtag_summary_rows(counts, 10, ["userType"], categories)
+    sums = stored(joined.groupBy("userType", "hashTag").agg(
+        F.sum(F.col("count") * F.col("_m")).alias("count")), "category-tags")
+    rows = tags_op.hashtag_summary_rows(sums.filter("hashTag IS NOT NULL"), 10, ["userType"],
+                                        sums.select("userType"))
     return rows.select("userType", F.col("section").cast("int"), F.col("rank_no").cast("int"),
                        "hashTag", F.col("count").cast("long"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Dates are derived from instants, so the session
 # zone is pinned to UTC; adaptive execution re-plans joins (runtime broadcast of
@@ -50,3 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tabletalk/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    For small aggregates that a job uses more than once: the large tables behind them are
+    then scanned once, also when an executor is lost later on.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

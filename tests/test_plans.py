@@ -73,3 +73,11 @@ def test_validated_reports_prune_days_and_columns(spark, data_dir, scratch):
     text = plan(reports.hashtag_summary(posts, "2016.03.01", "2016.03.31", validated=True))
     assert "PartitionFilters: [isnotnull(createdDay" in text
     assert "ReadSchema: struct<hashTags:array<string>>" in text
+
+
+@pytest.mark.parametrize("query", [post_queries.author_activity, post_queries.hydrated_mentions,
+                                   hashtag_queries.hashtag_summary_per_category], ids=lambda q: q.__name__)
+def test_posts_are_scanned_at_most_once(spark, data_dir, query):
+    initial = query(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [initial.apply(i).toString() for i in range(initial.size())]
+    assert sum("filteredText" in s for s in scans) <= 1
