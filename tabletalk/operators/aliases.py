@@ -11,38 +11,40 @@ recomputes the current round.  Rounds are bounded by the longest chain.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_OUT = ["query", "canonical", "steps", "cyclic", "geoLat", "geoLon"]
-
 
 def place_alias_closure(gazetteer: DataFrame) -> DataFrame:
-    """Columns: query, canonical, steps, cyclic, geoLat, geoLon (one row per query)."""
+    """Columns: query, canonical, steps, cyclic, geoLat, geoLon (one row per query).
+
+    ``steps`` counts the renames up to the stable name, or on a cycle the different names
+    met.  Coordinates are those of the stable name's own row if it has one, otherwise of the
+    last row that was followed.
+    """
     look = gazetteer.select(F.col("query").alias("_q"), F.col("address").alias("_a"),
                             F.col("geoLat").alias("_lat"), F.col("geoLon").alias("_lon"))
-    state = gazetteer.select("query", F.col("address").alias("cur"), F.lit(1).alias("steps"),
-                             F.array("query", "address").alias("path"), "geoLat", "geoLon")
+    state = gazetteer.select("query", F.col("query").alias("cur"), F.array("query").alias("path"),
+                             F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"))
+    known = F.col("_q").isNotNull()
+    here = [F.when(known, F.col("_lat")).otherwise(F.col("lat")).alias("geoLat"),
+            F.when(known, F.col("_lon")).otherwise(F.col("lon")).alias("geoLon")]
+    stable = ~known | (F.col("_a") == F.col("cur"))
+    seen = F.array_contains("path", F.col("_a"))
+    cycle = F.slice("path", F.array_position("path", F.col("_a")).cast("int"), F.size("path"))
     finished: list[DataFrame] = []
     while True:
-        j = state.join(look, state["cur"] == look["_q"], "left").checkpoint()
-        stop = F.col("_q").isNull() | (F.col("_a") == F.col("cur"))
-        repeat = F.array_contains("path", F.col("_a"))
-        closed = j.filter(stop).select("query", F.col("cur").alias("canonical"), "steps",
-                                       F.lit(False).alias("cyclic"), "geoLat", "geoLon")
-        cycle = F.slice("path", F.array_position("path", F.col("_a")).cast("int"),
-                        F.size("path"))
-        cyclic = j.filter(~stop & repeat).select(
-            "query", F.array_min(cycle).alias("canonical"), (F.col("steps") + 1).alias("steps"),
-            F.lit(True).alias("cyclic"), F.col("_lat").alias("geoLat"), F.col("_lon").alias("geoLon"))
-        state = j.filter(~stop & ~repeat).select(
-            "query", F.col("_a").alias("cur"), (F.col("steps") + 1).alias("steps"),
-            F.concat("path", F.array(F.col("_a"))).alias("path"),
-            F.col("_lat").alias("geoLat"), F.col("_lon").alias("geoLon"))
-        finished.append(closed.unionByName(cyclic))
+        step = state.join(look, state["cur"] == look["_q"], "left").checkpoint()
+        finished.append(step.filter(stable).select(
+            "query", F.col("cur").alias("canonical"), (F.size("path") - 1).alias("steps"),
+            F.lit(False).alias("cyclic"), *here))
+        finished.append(step.filter(~stable & seen).select(
+            "query", F.array_min(cycle).alias("canonical"), F.size("path").alias("steps"),
+            F.lit(True).alias("cyclic"), *here))
+        state = step.filter(~stable & ~seen).select(
+            "query", F.col("_a").alias("cur"), F.concat("path", F.array("_a")).alias("path"),
+            F.col("_lat").alias("lat"), F.col("_lon").alias("lon"))
         if state.isEmpty():
-            break
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select(*_OUT)
+            return reduce(DataFrame.unionByName, finished)

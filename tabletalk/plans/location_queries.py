@@ -160,23 +160,28 @@ def place_alias_closure(spark: SparkSession, root: str) -> DataFrame:
     return follow_aliases(read_table(spark, root, "places"))
 
 
+# names[i + 1] is the address of names[i]'s own row; a name is added while it is new.
 PLACE_ALIAS_CLOSURE_SQL = """
 WITH RECURSIVE walk AS (
-  SELECT query, address AS cur, 1 AS steps, [query, address] AS path, geoLat, geoLon,
-         false AS rep, CAST(NULL AS VARCHAR) AS canon
-  FROM places
+  SELECT query, [query] AS names FROM places
   UNION ALL
-  SELECT w.query, p.address, w.steps + 1, list_append(w.path, p.address), p.geoLat, p.geoLon,
-         list_contains(w.path, p.address),
-         CASE WHEN list_contains(w.path, p.address)
-              THEN list_min(w.path[list_position(w.path, p.address):]) END
-  FROM walk w JOIN places p ON p.query = w.cur
-  WHERE NOT w.rep AND p.address <> w.cur
+  SELECT w.query, list_append(w.names, p.address)
+  FROM walk w JOIN places p ON p.query = w.names[-1]
+  WHERE NOT list_contains(w.names, p.address)
+),
+longest AS (
+  SELECT query, names, names[-1] AS last_name FROM walk
+  QUALIFY row_number() OVER (PARTITION BY query ORDER BY len(names) DESC) = 1
+),
+ended AS (
+  SELECT l.*, coalesce(o.address <> l.last_name, false) AS cyclic, o.address AS next_name,
+         CASE WHEN o.query IS NULL THEN b.geoLat ELSE o.geoLat END AS geoLat,
+         CASE WHEN o.query IS NULL THEN b.geoLon ELSE o.geoLon END AS geoLon
+  FROM longest l LEFT JOIN places o ON o.query = l.last_name LEFT JOIN places b ON b.query = l.names[-2]
 )
-SELECT query, CASE WHEN rep THEN canon ELSE cur END AS canonical, CAST(steps AS INT) AS steps,
-       rep AS cyclic, geoLat, geoLon
-FROM walk
-QUALIFY row_number() OVER (PARTITION BY query ORDER BY steps DESC) = 1"""
+SELECT query, CASE WHEN cyclic THEN list_min(names[list_position(names, next_name):]) ELSE last_name END AS canonical,
+       CAST(CASE WHEN cyclic THEN len(names) ELSE len(names) - 1 END AS INT) AS steps, cyclic, geoLat, geoLon
+FROM ended"""
 
 
 def build_gazetteer(spark: SparkSession, root: str) -> DataFrame:

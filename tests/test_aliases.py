@@ -13,24 +13,28 @@ ROWS = [
 
 
 def walk(rows):
-    table = {q: (a, lat, lon) for q, a, lat, lon in rows}
-    out = {}
-    for q in table:
-        path, cur, coords, steps = [q], table[q][0], table[q][1:], 1
-        path.append(cur)
-        while True:
-            if cur not in table or table[cur][0] == cur:
-                out[q] = (q, cur, steps, False) + coords
-                break
-            nxt = table[cur][0]
-            coords, steps = table[cur][1:], steps + 1
-            if nxt in path:
-                cycle = path[path.index(nxt):]
-                out[q] = (q, min(cycle), steps, True) + coords
-                break
-            path.append(nxt)
-            cur = nxt
-    return set(out.values())
+    own = {q: (a, lat, lon) for q, a, lat, lon in rows}
+    out = set()
+    for query in own:
+        names = [query]
+        while names[-1] in own and own[names[-1]][0] not in names:
+            names.append(own[names[-1]][0])
+        last = names[-1]
+        after = own[last][0] if last in own else last
+        place = own[last if last in own else names[-2]][1:]
+        if after == last:
+            out.add((query, last, len(names) - 1, False, *place))
+        else:
+            out.add((query, min(names[names.index(after):]), len(names), True, *place))
+    return out
+
+
+def test_stable_names_use_their_own_row(spark):
+    found = {r.query: r for r in place_alias_closure(spark.createDataFrame(ROWS, GAZETTEER_SCHEMA)).collect()}
+    assert (found["S"].steps, found["S"].geoLat) == (0, 5.0)
+    assert (found["A"].canonical, found["A"].steps, found["A"].geoLat) == ("C", 2, 3.0)
+    assert (found["D"].canonical, found["D"].steps, found["D"].geoLat) == ("E", 1, 4.0)
+    assert (found["P"].canonical, found["P"].steps, found["P"].cyclic) == ("Q", 3, True)
 
 
 def test_alias_closure_matches_direct_walk(spark):

@@ -1,3 +1,5 @@
+from pyspark.sql.functions import spark_partition_id
+
 from tabletalk.plans.feed_queries import read_feed
 from tabletalk.session import checkpoint_root, new_run_folder
 
@@ -8,7 +10,8 @@ def test_run_folders_are_unique_below_the_checkpoint_folder(spark):
     assert a != b and a.startswith(root + "/tabletalk/x-") and b.startswith(root + "/tabletalk/x-")
 
 
-def test_feed_in_one_split_is_spread_over_the_cores(spark, data_dir):
-    lines = read_feed(spark, f"{data_dir}/sf0.001", "status_lines")
-    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert lines.count() == spark.read.parquet(f"{data_dir}/sf0.001/status_lines.parquet").count()
+def test_feed_can_be_spread_over_more_tasks(spark, data_dir):
+    stored = read_feed(spark, f"{data_dir}/sf0.001", "status_lines")
+    lines = read_feed(spark, f"{data_dir}/sf0.001", "status_lines", spread=7)
+    assert lines.select(spark_partition_id()).distinct().count() == 7
+    assert lines.exceptAll(stored).isEmpty() and stored.exceptAll(lines).isEmpty()
