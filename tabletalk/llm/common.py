@@ -59,3 +59,35 @@ def bounded_sample(df: DataFrame, label: str, key: str, counts: dict, per_label:
     cut = F.coalesce(*[F.when(F.col(label) == value, F.lit(min(steps, steps * per_label // n + 1)))
                        for value, n in sorted(counts.items(), key=lambda x: str(x[0]))])
     return df.filter(F.pmod(F.xxhash64(key), F.lit(steps)) < cut)
+
+
+def labelled_sample(spark: SparkSession, texts: DataFrame, labels: DataFrame, label: str,
+                    per_label: int) -> tuple[dict, DataFrame]:
+    """Rows per value of ``label``, and the texts of about ``per_label`` of each.
+
+    The sample is drawn from ``labels`` (``doc_id`` and the label) before any text is read.
+    Its size is bounded by ``per_label``, so it is sent to the texts, which are never shuffled.
+    """
+    labels = materialise(spark, labels.select("doc_id", label).filter(F.col(label).isNotNull()), "labels")
+    counts = label_counts(labels, label)
+    chosen = F.broadcast(bounded_sample(labels, label, "doc_id", counts, per_label))
+    return counts, materialise(spark, texts.select("doc_id", "text").join(chosen, "doc_id"), "labelled-sample")
+
+
+def attach(rows: DataFrame, values: DataFrame, key: str, size: str, heavy: int = 512) -> DataFrame:
+    """Left-join ``values`` (one row per ``key``, null included) to ``rows`` without hot keys.
+
+    ``size`` is the column of ``values`` that says how many rows have the key.  Keys with more
+    than one in ``heavy`` of all rows, which are fewer than ``heavy``, are broadcast; the rows
+    that they serve are then dealt out evenly, and only the others meet in a shuffle.
+    """
+    columns = [c for c in values.columns if c != key]
+    value = F.struct(*columns)
+    total = values.agg(F.sum(size)).first()[0] or 0
+    frequent = F.col(size) * heavy > total
+    found = rows.join(F.broadcast(values.filter(frequent).select(F.col(key).alias("_k"), value.alias("_hot"))),
+                      F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
+    rest = values.filter(~frequent).select(F.col(key).alias("_k"), F.lit(0).alias("_part"), value.alias("_cold"))
+    part = F.when(F.col("_hot").isNotNull(), 1 + F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20))).otherwise(0)
+    joined = found.join(rest, F.col(key).eqNullSafe(F.col("_k")) & (part == F.col("_part")), "left")
+    return joined.select(*rows.columns, *[F.coalesce(F.col(f"_hot.{c}"), F.col(f"_cold.{c}")).alias(c) for c in columns])

@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletalk.llm.common import bounded_sample
+from tabletalk.llm.common import labelled_sample
 from tabletalk.llm.quality_rules import STOP_WORDS, SYMBOLS
 
 FEATURES = ("words", "word_length", "symbols", "capitals", "digits", "other_marks", "same_as_last",
@@ -140,19 +140,18 @@ def _features(text: Column) -> Column:
     return measured(F.coalesce(text, F.lit("")))
 
 
-def train(rows: DataFrame, per_class: int = 15000) -> Model | None:
-    """Fit on ``doc_id``, ``text`` and ``good`` (true for trusted texts, false for unlabelled).
+def train(spark: SparkSession, texts: DataFrame, trust: DataFrame, per_class: int = 15000) -> Model | None:
+    """Fit on ``texts`` (``doc_id``, ``text``) by ``trust``: ``doc_id`` and ``good``, which is
+    true for trusted texts and false for unlabelled ones.
 
-    At most ``per_class`` rows of either kind are used.  None if either kind is missing.
+    At most about ``per_class`` rows of either kind are used.  None if either kind is missing.
     """
-    counts = {r[0]: r[1] for r in rows.groupBy("good").count().collect()}
-    if not counts.get(True) or not counts.get(False):
-        return None
-    sample = bounded_sample(rows, "good", "doc_id", counts, per_class)
+    _, sample = labelled_sample(spark, texts, trust, "good", per_class)
     table = sample.select("good", _features(F.col("text")).alias("x")).toPandas()
-    x, good = np.array(table["x"].tolist(), float), table["good"].to_numpy(bool)
+    good = table["good"].to_numpy(bool)
     if good.all() or not good.any():
         return None
+    x = np.array(table["x"].tolist(), float)
     return fit(x[good], x[~good])
 
 

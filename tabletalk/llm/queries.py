@@ -49,10 +49,10 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", simhash.as_hex(F.col("fp")).alias("fingerprint"), "component_id")
 
 
-def _learnable(spark: SparkSession, root: str) -> DataFrame:
-    """Documents whose labels a model may learn from, with those labels where they exist."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text").filter(is_learnable(F.col("doc_id")))
-    return docs.join(read_table(spark, root, "labels"), "doc_id", "left")
+def _learnable_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents that a model may learn from, with their labels where they exist."""
+    ids = read_table(spark, root, "documents").select("doc_id").filter(is_learnable(F.col("doc_id")))
+    return ids.join(read_table(spark, root, "labels"), "doc_id", "left")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +66,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is of good quality, learned from good and unlabelled ones."""
-    known = _learnable(spark, root).filter("quality IS NULL OR quality = 1")
-    model = quality_model.train(known.select("doc_id", "text", F.col("quality").isNotNull().alias("good")))
-    scored = read_table(spark, root, "documents").select(
+    docs = read_table(spark, root, "documents")
+    known = _learnable_labels(spark, root).filter("quality IS NULL OR quality = 1")
+    model = quality_model.train(spark, docs, known.select("doc_id", F.col("quality").isNotNull().alias("good")))
+    scored = docs.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
         quality_model.scores(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
@@ -76,8 +77,9 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is toxic."""
-    model = toxicity.train(_learnable(spark, root).filter("toxic IS NOT NULL"))
-    scored = read_table(spark, root, "documents").select(
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train(spark, docs, _learnable_labels(spark, root))
+    scored = docs.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
         toxicity.scores(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

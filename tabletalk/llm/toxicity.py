@@ -19,10 +19,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletalk.llm.common import bounded_sample, label_counts, let, words
+from tabletalk.llm.common import labelled_sample, let, words
 
 WINDOW_CHARS = 32
 TOXIC_BYTES, ORDINARY_BYTES = 8 << 10, 32 << 10
@@ -119,16 +119,15 @@ def _fit_curve(table: pd.DataFrame) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def train(labelled: DataFrame, per_label: int = 4000) -> Model | None:
-    """Fit on rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1), at most ``per_label`` of each.
+def train(spark: SparkSession, texts: DataFrame, labels: DataFrame, per_label: int = 4000) -> Model | None:
+    """Fit on ``texts`` (``doc_id``, ``text``) by ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    None if either class is missing.
+    At most about ``per_label`` rows of each label are used.  None if either class is missing.
     """
-    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter("text IS NOT NULL")
-    counts = label_counts(labelled, "toxic")
+    counts, sample = labelled_sample(spark, texts, labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")),
+                                     "toxic", per_label)
     if not counts.get(0) or not counts.get(1):
         return None
-    sample = bounded_sample(labelled, "toxic", "doc_id", counts, per_label)
     toxic, ordinary = _dictionaries(sample)
     table = sample.select(distance(F.col("text"), toxic, ordinary).alias("distance"), "toxic").groupBy(
         "distance", "toxic").agg(F.count("*").alias("n")).toPandas()

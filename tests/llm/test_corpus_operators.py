@@ -172,10 +172,10 @@ def test_toxic_words_are_learned(spark):
     rows = [(i, prose(i, 30) + (f" {insults[i // 4 % 2]} " + prose(i + 999, 9) if i % 4 == 0 else ""), int(i % 4 == 0))
             for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(docs.filter("doc_id < 300"))
+    model = toxicity.train(spark, docs, docs.filter("doc_id < 300"))
     seen = docs.filter("doc_id >= 300").select("toxic", toxicity.scores(F.col("text"), model).alias("s"))
     assert seen.filter("(s >= 0.5) = (toxic = 1)").count() == 100
-    assert toxicity.train(docs.filter("toxic = 0")) is None
+    assert toxicity.train(spark, docs, docs.filter("toxic = 0")) is None
 
 
 def test_quality_from_good_and_unlabelled_texts():
