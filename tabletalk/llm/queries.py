@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabletalk.llm import (
     byte_pairs,
+    conversation_trie,
     decontamination,
     language,
     personal_data,
@@ -17,9 +18,10 @@ from tabletalk.llm import (
     simhash,
     token_counts,
     toxicity,
+    vector_codes,
     warc,
 )
-from tabletalk.llm.common import is_held_out, is_learnable
+from tabletalk.llm.common import attach, is_held_out, is_learnable, materialise
 from tabletalk.sources import read_table
 
 
@@ -118,3 +120,38 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(personal_data.as_text(F.col("found.base")), 256).alias("base_sha256"),
                         personal_data.as_text(F.col("found.spans")).alias("spans"))
+
+
+# Conversations come in families of this many consecutive ids, which open alike.
+FAMILY = 20
+
+
+def _with_family_opening(convs: DataFrame) -> DataFrame:
+    """Each conversation with its first 0 to 3 turns replaced by those of its family's first one.
+
+    The number of turns depends on the id alone.  A family's first conversation may have fewer
+    turns or be missing, and what is left of a conversation may be empty.
+    """
+    first = convs.filter(F.col("conv_id") % FAMILY == 0).select(
+        F.col("conv_id").alias("family"), F.slice("turns", 1, 3).alias("opening"))
+    shared = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).cast("int")
+    joined = convs.join(first, F.col("conv_id") - F.col("conv_id") % FAMILY == F.col("family"), "left")
+    opening = F.coalesce("opening", F.slice("turns", 1, 0))
+    return joined.select("conv_id", F.concat(F.slice(opening, 1, shared), F.slice(
+        "turns", shared + 1, F.size("turns"))).alias("turns"))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The trie of all conversations whose families share an opening."""
+    convs = conversation_trie.conversations(read_table(spark, root, "conversations"))
+    return conversation_trie.trie(spark, _with_family_opening(materialise(spark, convs, "conversations")))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as a code of eight bytes' worth of indexes, with the error it causes and its label's total."""
+    coded, books = vector_codes.encode(spark, read_table(spark, root, "embeddings"), keep=("label",))
+    coded = materialise(spark, coded.select("row.vec_id", "row.label", "code", "error"), "vector-codes")
+    totals = materialise(spark, coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")),
+                         "label-errors")
+    return attach(coded, totals, "label", "n").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
