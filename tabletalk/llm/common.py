@@ -36,6 +36,11 @@ def words(text: Column) -> Column:
         F.split(trimmed, r"[ \x09-\x0D]+"))
 
 
+def count_kind(spans: Column, kind: int) -> Column:
+    """How many of an array of spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """True for the fifth of all ids that is kept for evaluation; false for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

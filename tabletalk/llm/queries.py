@@ -15,13 +15,14 @@ from tabletalk.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    secrets,
     simhash,
     token_counts,
     toxicity,
     vector_codes,
     warc,
 )
-from tabletalk.llm.common import attach, is_held_out, is_learnable, materialise
+from tabletalk.llm.common import attach, count_kind, is_held_out, is_learnable, materialise
 from tabletalk.sources import read_table
 
 
@@ -115,7 +116,7 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     docs = read_table(spark, root, "documents")
     found = docs.select("doc_id", personal_data.all_spans(F.col("text"), personal_data.train(docs)).alias("found"))
-    counts = [F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    counts = [count_kind(F.col("found.base"), k).alias(f"n_{name}")
               for k, name in enumerate(personal_data.KINDS[:personal_data.BASE_KINDS])]
     return found.select("doc_id", *counts,
                         F.sha2(personal_data.as_text(F.col("found.base")), 256).alias("base_sha256"),
@@ -155,3 +156,13 @@ def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
                          "label-errors")
     return attach(coded, totals, "label", "n").select(
         "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of secrets in every document."""
+    found = read_table(spark, root, "documents").select("doc_id", secrets.spans(F.col("text")).alias("found"))
+    counts = [count_kind(F.col("found"), k).alias(f"n_{name}")
+              for k, name in enumerate(secrets.KINDS[:3])]
+    return found.select("doc_id", *counts,
+                        F.sha2(secrets.as_text(F.filter("found", lambda s: s["kind"] < 3)).cast("binary"), 256).alias("base_sha256"),
+                        secrets.as_text(F.col("found")).alias("spans"))

@@ -20,6 +20,7 @@ from tabletalk.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    queries,
     simhash,
     token_counts,
     toxicity,
@@ -154,6 +155,14 @@ def test_personal_data_positions(docs):
     assert clean[3].text == ODD[3] and clean[None].text is None and clean[3].kept == "kept"
 
 
+def test_personal_data_counts(spark, scratch):
+    text = "+1 (555) 123-4567 and +1 (555) 123-4568, a@b.c"  # made up
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = by_id(queries.document_personal_data(spark, scratch))
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in (found[1], found[2])] == [(1, 0, 0, 2), (0, 0, 0, 0)]
+    assert found[1].base_sha256 == hashlib.sha256(b"phone:0:17,phone:22:39,email:41:46").hexdigest()
+
+
 def test_languages_on_held_out_rows(spark):
     english, german = "the of and with this from are was".split(), "der die und nicht auch für mit über".split()
     rows = [(i, " ".join(np.random.default_rng(i).choice(german if i % 2 else english, 20)), "de" if i % 2 else "en")
