@@ -9,7 +9,7 @@ each join sees one row per distinct location, never one per account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletalk.functions.text import clean_location, or_placeholder
@@ -135,3 +135,43 @@ def location_engagement(posts: DataFrame, accounts: DataFrame, gazetteer: DataFr
             .agg(F.countDistinct("screenName").alias("authors"),
                  F.sum(F.col("_posts") * F.col("_m")).alias("posts"),
                  (F.sum(F.col("_total") * F.col("_m")) / F.sum(F.col("_posts") * F.col("_m"))).alias("averageLR")))
+
+
+# Characters that separate several places in one free text.
+PLACE_SEPARATORS = "[|/;\u00b7]"
+
+
+def folded(place: Column) -> Column:
+    """A place text without differences in case and spacing."""
+    one_space = F.regexp_replace(F.lower(place), r"[\x00-\x20]+", " ")
+    return F.btrim(F.regexp_replace(one_space, " ?, ?", ","))
+
+
+def resolve_free_text(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Find a gazetteer row for every location (``location``, ``count``), as a geocoder would.
+
+    A location is tried as it is (``exact``), then folded (``loose``), then piece by piece from
+    the left where it names several places (``part``); ``matched`` tells which try succeeded,
+    or ``none``, which keeps the location with coordinates 0.0.  All tries are keys of one
+    join, and the first that hits wins; where several spellings fold alike, the smallest does.
+    """
+    row = F.struct("query", "address", "geoLat", "geoLon").alias("hit")
+    exact = gazetteer.select(F.lit(True).alias("as_is"), F.col("query").alias("key"), row)
+    loose = gazetteer.select(F.lit(False).alias("as_is"), folded(F.col("query")).alias("key"), row)
+    keys = exact.union(loose).groupBy("as_is", "key").agg(F.min("hit").alias("hit"))
+
+    def attempt(order: Column | int, matched: str, as_is: bool, key: Column) -> Column:
+        return F.struct((F.lit(order) if isinstance(order, int) else order).alias("order"), F.lit(matched).alias("matched"),
+                        F.lit(as_is).alias("as_is"), key.alias("key"))
+
+    pieces = F.transform(F.split("location", PLACE_SEPARATORS, -1), lambda p, i: attempt(i + 2, "part", False, folded(p)))
+    tries = F.concat(F.array(attempt(0, "exact", True, F.col("location")), attempt(1, "loose", False, folded(F.col("location")))),
+                     F.filter(pieces, lambda p: p["key"] != ""))
+    hits = counts.select("location", "count", F.explode(tries).alias("t")).select("location", "count", "t.*").join(
+        keys, ["as_is", "key"], "left")
+    best = hits.groupBy("location", "count").agg(F.min(F.when(
+        F.col("hit").isNotNull(), F.struct("order", "matched", "hit"))).alias("b"))
+    return best.select("location", "count", F.coalesce("b.matched", F.lit("none")).alias("matched"),
+                       F.coalesce("b.hit.address", "location").alias("address"),
+                       F.coalesce("b.hit.geoLat", F.lit(0.0)).alias("geoLat"),
+                       F.coalesce("b.hit.geoLon", F.lit(0.0)).alias("geoLon"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletalk.operators import geography
 from tabletalk.operators import locations as loc
 from tabletalk.operators.aliases import place_alias_closure as follow_aliases
+from tabletalk.operators.posts import counted_posts
 from tabletalk.plans import reports
-from tabletalk.plans.sql_common import CLEAN_ACCOUNTS_CTE, IN_RANGE_CTE
+from tabletalk.plans.sql_common import CLEAN_ACCOUNTS_CTE, COUNTED_POSTS_CTE, IN_RANGE_CTE
 from tabletalk.schemas import DEFAULT_CANDIDATES, DEFAULT_LOCATIONS_K
 from tabletalk.sources.replies import build_gazetteer as decode_gazetteer
 from tabletalk.sources.tables import read_table
@@ -233,3 +235,59 @@ resolved AS (
 SELECT r.location, count(DISTINCT r.screenName) AS authors, count(*) AS posts, avg(i.engagement) AS averageLR
 FROM in_range i JOIN resolved r ON r.screenName = i.userName
 GROUP BY r.location"""
+
+
+def resolve_free_text_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Every account location with its best gazetteer match, despite case, spacing and several places."""
+    accounts, places = _inputs(spark, root)
+    return loc.resolve_free_text(loc.location_counts(accounts), places)
+
+
+_FOLD = r"trim(regexp_replace(regexp_replace(lower({}), '[\x00-\x20]+', ' ', 'g'), ' ?, ?', ',', 'g'), ' ')"
+
+RESOLVE_FREE_TEXT_LOCATIONS_SQL = "WITH " + CLEAN_ACCOUNTS_CTE + """,
+counts AS (SELECT clean_location AS location, count(*) AS count FROM located GROUP BY clean_location),
+spellings AS (SELECT *, """ + _FOLD.format("query") + """ AS key FROM places),
+folded AS (SELECT * FROM spellings QUALIFY row_number() OVER (PARTITION BY key ORDER BY query) = 1),
+pieces AS (
+  SELECT location, unnest(range(len(p))) AS pos, unnest(p) AS piece
+  FROM (SELECT location, regexp_split_to_array(location, '[|/;\u00b7]') AS p FROM counts)
+),
+parts AS (
+  SELECT k.location, f.* EXCLUDE (key) FROM (SELECT location, pos, """ + _FOLD.format("piece") + """ AS key FROM pieces) k
+  JOIN folded f USING (key) WHERE key <> ''
+  QUALIFY row_number() OVER (PARTITION BY k.location ORDER BY pos) = 1
+)
+SELECT c.location, c.count,
+       CASE WHEN e.query IS NOT NULL THEN 'exact' WHEN l.query IS NOT NULL THEN 'loose'
+            WHEN p.query IS NOT NULL THEN 'part' ELSE 'none' END AS matched,
+       coalesce(e.address, l.address, p.address, c.location) AS address,
+       coalesce(e.geoLat, l.geoLat, p.geoLat, 0.0) AS geoLat, coalesce(e.geoLon, l.geoLon, p.geoLon, 0.0) AS geoLon
+FROM counts c LEFT JOIN places e ON e.query = c.location
+LEFT JOIN folded l ON l.key = """ + _FOLD.format("c.location") + """
+LEFT JOIN parts p ON p.location = c.location"""
+
+
+def geotagged_posts_by_place(spark: SparkSession, root: str, max_km: float = 50.0) -> DataFrame:
+    """Geotagged posts and their authors per nearest gazetteer place within ``max_km``."""
+    posts = counted_posts(read_table(spark, root, "posts"))
+    return geography.posts_by_place(posts, read_table(spark, root, "places"), max_km)
+
+
+GEOTAGGED_POSTS_BY_PLACE_SQL = "WITH " + COUNTED_POSTS_CTE + """,
+tagged AS (
+  SELECT geoLat, geoLon, userID FROM counted
+  WHERE geoLat BETWEEN -90 AND 90 AND geoLon BETWEEN -180 AND 180 AND NOT (geoLat = 0 AND geoLon = 0)
+),
+apart AS (
+  SELECT t.geoLat, t.geoLon, p.address, 2 * 6371 * asin(least(1, sqrt(
+           pow(sin(radians(p.geoLat - t.geoLat) / 2), 2)
+           + cos(radians(t.geoLat)) * cos(radians(p.geoLat)) * pow(sin(radians(p.geoLon - t.geoLon) / 2), 2)))) AS km
+  FROM (SELECT DISTINCT geoLat, geoLon FROM tagged) t, places p
+  WHERE p.geoLat BETWEEN -90 AND 90 AND p.geoLon BETWEEN -180 AND 180
+),
+nearest AS (
+  SELECT * FROM apart WHERE km <= 50 QUALIFY row_number() OVER (PARTITION BY geoLat, geoLon ORDER BY km, address) = 1
+)
+SELECT address, count(*) AS posts, count(DISTINCT userID) AS authors
+FROM tagged LEFT JOIN nearest USING (geoLat, geoLon) GROUP BY address"""

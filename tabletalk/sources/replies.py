@@ -19,7 +19,7 @@ def _is_number(kind):
     return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
-def _parsed(body):
+def parsed_body(body):
     """The body as a variant if it is one complete JSON value, else null.
 
     The parser ignores text after the first value, so the body is parsed inside an
@@ -37,7 +37,7 @@ def build_gazetteer(replies: DataFrame) -> DataFrame:
     One row per query; every produced address that is not itself a usable query
     also gets an ``address -> address`` row so a second lookup by name hits.
     """
-    v = _parsed(F.col("body"))
+    v = parsed_body(F.col("body"))
     first = F.try_variant_get(v, "$.results[0]", "variant")
     address = F.try_variant_get(first, "$.formatted_address", "variant")
     lat = F.try_variant_get(first, "$.geometry.location.lat", "variant")
@@ -66,7 +66,7 @@ def build_status_texts(replies: DataFrame) -> DataFrame:
     post object, empty arrays, truncated JSON and HTML give nothing.  One row per
     id; when replies disagree the smallest text is kept.
     """
-    v = _parsed(F.col("body"))
+    v = parsed_body(F.col("body"))
     first = F.try_variant_get(v, "$[0]", "variant")
     pid = F.try_variant_get(first, "$.id", "variant")
     text = F.try_variant_get(first, "$.text", "variant")
