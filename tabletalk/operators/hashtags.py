@@ -100,13 +100,9 @@ def daily_tag_counts_by_id(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def tag_pairs(posts: DataFrame) -> DataFrame:
     """Per post, every unordered pair of its distinct lower-cased tags (a < b)."""
-    tags = F.array_sort(distinct_lower_tags())
-    n = F.size(tags)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(F.slice(tags, i + 1, F.greatest(n - i, F.lit(0))),
-                              lambda b: F.struct(F.element_at(tags, i).alias("tag_a"), b.alias("tag_b")))))
-    return posts.select(F.explode(F.when(n >= 2, pairs)).alias("p")).select("p.*")
+    sorted_tags = posts.select(F.array_sort(distinct_lower_tags()).alias("tags")).filter(F.size("tags") > 1)
+    firsts = sorted_tags.select("tags", F.posexplode("tags").alias("pos", "tag_a"))
+    return firsts.select("tag_a", F.explode(F.slice("tags", F.col("pos") + 2, F.size("tags"))).alias("tag_b"))
 
 
 def hashtag_cooccurrence(posts: DataFrame, min_posts: int = 1) -> DataFrame:

@@ -28,7 +28,7 @@ from tabletalk.schemas import (ACCOUNT_FIELDS, ACCOUNT_SCHEMA, DEFAULT_END, DEFA
                                DEFAULT_TAG, DEFAULT_TERM, INGESTED_ACCOUNT_SCHEMA, POST_DERIVED_SCHEMA,
                                POST_FIELDS, REJECT_SCHEMA)
 from tabletalk.session import new_run_folder
-from tabletalk.sources.feeds import (parse_account_lines, parse_post_lines, rejected_account_lines,
+from tabletalk.sources.feeds import (parse_account_lines, parse_post_lines, read_feed_text, rejected_account_lines,
                                      rejected_post_lines, valid_accounts, valid_posts)
 from tabletalk.sources.replies import build_status_texts as decode_status_texts
 from tabletalk.sources.tables import read_table
@@ -95,6 +95,22 @@ def read_feed(spark: SparkSession, root: str, name: str, spread: int | None = No
     return lines if spread is None else lines.repartition(spread)
 
 
+def load_post_file(spark: SparkSession, path: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """Ingest one large JSON-lines file of posts, read in as many parts as its size gives.
+
+    Parts end at line ends, so each line is read once and whole.  Rejected lines go to the
+    quarantine with their reason.  Returns the stored posts.
+    """
+    ingest_post_feed(read_feed_text(spark, path, numbered=False), table_path, quarantine_path)
+    return read_ingested_posts(spark, table_path)
+
+
+def load_account_file(spark: SparkSession, path: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """The same for a large JSON-lines file of accounts."""
+    ingest_account_feed(read_feed_text(spark, path, numbered=False), table_path, quarantine_path)
+    return read_ingested_accounts(spark, table_path)
+
+
 def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "ingest-posts")
     ingest_post_feed(read_feed(spark, root, "status_lines"), f"{out}/posts", f"{out}/quarantine")

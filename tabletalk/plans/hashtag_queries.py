@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletalk.operators import hashtags as tags_op
-from tabletalk.operators import sketches
+from tabletalk.operators import sketches, trends
 from tabletalk.operators.authors import account_multiplicity
 from tabletalk.operators.posts import counted_posts, counted_posts_in_range, has_hashtag, with_day_parts
 from tabletalk.plans import reports
@@ -254,3 +254,13 @@ w AS (
 )
 SELECT a.hashTag, a.week, a.posts, coalesce(b.posts, 0) AS prev_posts, a.posts - coalesce(b.posts, 0) AS change
 FROM w a LEFT JOIN w b ON b.hashTag = a.hashTag AND b.week = a.week - INTERVAL 7 DAYS"""
+
+
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each hashtag was used far more than usual."""
+    return trends.hashtag_bursts(counted_posts(read_table(spark, root, "posts")).select("createdDay", "hashTags"))
+
+
+def hashtag_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags grouped into topics by how often they are used together."""
+    return trends.hashtag_communities(counted_posts(read_table(spark, root, "posts")).select("hashTags"))

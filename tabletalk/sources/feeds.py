@@ -70,17 +70,31 @@ def _double_field(v: Column) -> _Field:
     return _Field(_is_number(_kind(v)), _as(v, "double"))
 
 
-def _text_field(v: Column) -> _Field:
+def _number_text(line: Column, field: str) -> Column:
+    """A bare number exactly as the line writes it; parsed numbers lose forms like 1.50.
+
+    Quotes inside strings are escaped, so only a key is a quoted name without a backslash.
+    """
+    written = F.regexp_extract_all(line, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.get(written, F.size(written) - 1)
+
+
+def _text_value(v: Column, line: Column, field: str) -> Column:
+    kind = _kind(v)
+    return F.when(kind == "STRING", _as(v, "string")).when(
+        _is_number(kind), F.coalesce(_number_text(line, field), _as(v, "string")))
+
+
+def _text_field(v: Column, line: Column, field: str) -> _Field:
     """A string, or a bare number read as its text."""
     k = _kind(v)
-    return _Field((k == "STRING") | _is_number(k), _as(v, "string"))
+    return _Field((k == "STRING") | _is_number(k), _text_value(v, line, field))
 
 
-def _optional_text_field(v: Column) -> _Field:
+def _optional_text_field(v: Column, line: Column, field: str) -> _Field:
     """Like ``_text_field`` but absent or JSON null is allowed (and reads as null)."""
     k = _kind(v)
-    return _Field(k.isNull() | (k == "VOID") | (k == "STRING") | _is_number(k),
-                  F.when((k == "STRING") | _is_number(k), _as(v, "string")))
+    return _Field(k.isNull() | (k == "VOID") | (k == "STRING") | _is_number(k), _text_value(v, line, field))
 
 
 def _tag_array_field(v: Column) -> _Field:
@@ -123,11 +137,11 @@ def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields = {
         "statusID": _long_field(v["statusID"]),
         "userID": _long_field(v["userID"]),
-        "userName": _text_field(v["userName"]),
+        "userName": _text_field(v["userName"], F.col(line_col), "userName"),
         "retweetCount": _int_field(v["retweetCount"]),
         "favoriteCount": _int_field(v["favoriteCount"]),
-        "filteredText": _text_field(v["filteredText"]),
-        "createdDate": _text_field(v["createdDate"]),
+        "filteredText": _text_field(v["filteredText"], F.col(line_col), "filteredText"),
+        "createdDate": _text_field(v["createdDate"], F.col(line_col), "createdDate"),
         "geoLat": _double_field(v["geoLat"]),
         "geoLon": _double_field(v["geoLon"]),
         "hashTags": _tag_array_field(v["hashTags"]),
@@ -150,13 +164,13 @@ def parse_account_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     v = {f: F.col(f"_j.record.{f}") for f in ACCOUNT_FIELDS}
     fields = {
         "twitterID": _long_field(v["twitterID"]),
-        "userName": _optional_text_field(v["userName"]),
-        "screenName": _text_field(v["screenName"]),
+        "userName": _optional_text_field(v["userName"], F.col(line_col), "userName"),
+        "screenName": _text_field(v["screenName"], F.col(line_col), "screenName"),
         "followersCount": _int_field(v["followersCount"]),
         "friendsCount": _int_field(v["friendsCount"]),
         "statusesCount": _int_field(v["statusesCount"]),
-        "userType": _text_field(v["userType"]),
-        "location": _optional_text_field(v["location"]),
+        "userType": _text_field(v["userType"], F.col(line_col), "userType"),
+        "location": _optional_text_field(v["location"], F.col(line_col), "location"),
     }
     df = df.withColumns({f: fields[f].value for f in ACCOUNT_FIELDS})
     checks = [(f, fields[f].ok) for f in ACCOUNT_FIELDS]
@@ -207,7 +221,7 @@ def read_feed_text(spark, path: str, numbered: bool = True) -> DataFrame:
     meta = [F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("received_at")]
     if not numbered:
-        return (spark.read.text(path).select(*meta, "value")
+        return (spark.read.text(path, lineSep="\n").select(*meta, "value")
                 .select("file_name", F.lit(None).cast("long").alias("line_no"), "received_at",
                         F.regexp_replace("value", r"\r\z", "").alias("line")))
     files = spark.read.text(path, wholetext=True).select(*meta, "value")

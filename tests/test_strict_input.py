@@ -82,3 +82,11 @@ def test_ungrouped_ranking_is_cut_first(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Window") < plan.index("TakeOrderedAndProject")
     assert ranked.count() == 1001
+
+
+def test_bare_numbers_keep_their_written_form(spark):
+    """The text quotes a key of its own, made up to mislead a search for it."""
+    line = ('{"statusID":1,"userID":2,"userName" : 1e5,"retweetCount":0,"favoriteCount":0,"filteredText":1.50,'
+            '"geoLat":0,"geoLon":0,"createdDate":"2016.01.01 00:00:00 +0000","hashTags":["\\"userName\\": 7"]}')
+    row = parse_post_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert (row.reason, row.userName, row.filteredText) == (None, "1e5", "1.50")
