@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,34 +54,38 @@ def hashtag_bursts(posts: DataFrame) -> DataFrame:
     is built.  A series has one row per day with the tag, so a group is never larger than the
     calendar; days without posts count through running totals.
     """
-    used = posts.select("createdDay", distinct_lower_tags().alias("tags"))
-    daily = stored(used.groupBy("createdDay").agg(F.count(F.lit(1)).alias("d")), "daily-posts")
+    # A null tag stands for all posts of a day.
+    tags = F.array_append(distinct_lower_tags(), F.lit(None).cast("string"))
+    counts = stored(posts.select("createdDay", F.explode(tags).alias("hashTag")).groupBy("hashTag", "createdDay").agg(
+        F.count(F.lit(1)).alias("r")), "tag-days")
+    daily = counts.filter("hashTag IS NULL").select("createdDay", F.col("r").alias("d"))
     span = daily.agg(F.datediff(F.max("createdDay"), F.min("createdDay")) + 1, F.sum("d")).first()
     cost, total = math.log(span[0] or 1), span[1] or 1
     # Days are few, so their running total may pass through one task.
     so_far = Window.orderBy("createdDay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     calendar = daily.withColumn("d_so_far", F.sum("d").over(so_far))
-    counts = used.select("createdDay", F.explode("tags").alias("hashTag")).groupBy("hashTag", "createdDay").agg(
-        F.count(F.lit(1)).alias("r"))
-    counts = stored(counts, "tag-days")
+    counts = counts.filter("hashTag IS NOT NULL")
     frequent = counts.groupBy("hashTag").agg(F.sum("r").alias("uses")).filter(
         (F.col("uses") * math.log(2) > cost) & (F.col("uses") * 2 < total))
-    series = counts.join(frequent, "hashTag").join(calendar, "createdDay")
-
-    def decode(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("createdDay", ignore_index=True)
-        p = rows["uses"][0] / total
-        rate = math.log((1 - 2 * p) / (1 - p))
-        scores = rows["r"] * math.log(2) + (rows["d"] - rows["r"]) * rate
-        gaps = (rows["d_so_far"] - rows["d"] - rows["d_so_far"].shift(fill_value=0)) * rate
-        days = [day.toordinal() for day in rows["createdDay"]]
-        found = best_runs(days, scores.tolist(), gaps.tolist(), cost)
-        return pd.DataFrame([(rows["hashTag"][0], rows["createdDay"][a], rows["createdDay"][b], rows["r"][a:b + 1].sum(),
-                              scores[a:b + 1].sum() + gaps[a + 1:b + 1].sum()) for a, b in found],
-                            columns=["hashTag", "first_day", "last_day", "posts", "weight"])
-
-    return series.groupBy("hashTag").applyInPandas(
-        decode, "hashTag string, first_day date, last_day date, posts long, weight double")
+    day = F.struct(F.unix_date("createdDay").alias("day"), "r", "d", "d_so_far")
+    series = counts.join(frequent, "hashTag").join(calendar, "createdDay").groupBy("hashTag", "uses").agg(
+        F.sort_array(F.collect_list(day)).alias("s"))
+
+    @F.pandas_udf("array<struct<first:int,last:int,posts:long,weight:double>>")
+    def bursts(uses: pd.Series, day: pd.Series, r: pd.Series, d: pd.Series, d_so_far: pd.Series) -> pd.Series:
+        found = []
+        for n, days, with_tag, posted, running in zip(uses, day, r, d, d_so_far):
+            rate = math.log((1 - 2 * n / total) / (1 - n / total))
+            scores = with_tag * math.log(2) + (posted - with_tag) * rate
+            gaps = (np.diff(running, prepend=0) - posted) * rate
+            found.append([{"first": days[a], "last": days[b], "posts": with_tag[a:b + 1].sum(),
+                           "weight": scores[a:b + 1].sum() + gaps[a + 1:b + 1].sum()}
+                          for a, b in best_runs(days.tolist(), scores.tolist(), gaps.tolist(), cost)])
+        return pd.Series(found, dtype=object)
+
+    found = series.select("hashTag", F.explode(bursts("uses", "s.day", "s.r", "s.d", "s.d_so_far")).alias("b"))
+    return found.select("hashTag", F.date_from_unix_date("b.first").alias("first_day"),
+                        F.date_from_unix_date("b.last").alias("last_day"), "b.posts", "b.weight")
 
 
 def hashtag_communities(posts: DataFrame, min_posts: int = 3, rounds: int = 50) -> DataFrame:
@@ -90,9 +95,10 @@ def hashtag_communities(posts: DataFrame, min_posts: int = 3, rounds: int = 50)
     chance would.  Labels then spread along the links: in each round every tag takes the label
     with most votes, weighted by shared posts, until nothing changes.
     """
-    n = posts.count()
-    uses = stored(posts.select(F.explode(distinct_lower_tags()).alias("tag")).groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n")), "tag-uses")
+    # A null tag stands for all posts; it never joins.
+    uses = stored(posts.select(F.explode(F.array_append(distinct_lower_tags(), F.lit(None).cast("string"))).alias("tag")).groupBy(
+        "tag").agg(F.count(F.lit(1)).alias("n")), "tag-uses")
+    n = uses.agg(F.coalesce(F.max(F.when(F.isnull("tag"), F.col("n"))), F.lit(0))).first()[0]
     pairs = tag_pairs(posts).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("w")).filter(F.col("w") >= min_posts)
     pairs = pairs.join(uses.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a").join(
         uses.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
