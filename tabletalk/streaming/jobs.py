@@ -20,11 +20,16 @@ Jobs:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
+from tabletalk.functions.dates import local_day, short_date
 from tabletalk.functions.text import embed_url, mentions_term
 from tabletalk.operators.posts import distinct_lower_tags
 from tabletalk.operators.ranking import count_order, top_k, top_k_ranked
@@ -93,7 +98,8 @@ def start_reject_counts(lines: DataFrame, quarantine_path: str, counts_path: str
               .groupBy(F.window("received_at", "1 hour"), "reason")
               .agg(F.count(F.lit(1)).alias("lines"))
               .select(F.col("window.start").alias("arrival_hour"), "reason", "lines"))
-    counter = (counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(counts_path))
+    writer = batch_log_writer(counts_path, lambda log: latest_per_key(log, ["arrival_hour", "reason"]))
+    counter = (counts.writeStream.outputMode("update").foreachBatch(writer)
                .option("checkpointLocation", f"{checkpoint_path}/counts").trigger(**trig).start())
     return [quarantine, counter]
 
@@ -125,7 +131,8 @@ def start_first_deliveries(lines: DataFrame, table_path: str, checkpoint_path: s
     firsts = accepted.groupBy("statusID").agg(F.min(F.struct(
         "received_at", "file_name", "line_no", "createdAt", "hashTags")).alias("first"))
     q = (firsts.select("statusID", "first.received_at", "first.createdAt", "first.hashTags")
-         .writeStream.outputMode("update").foreachBatch(batch_log_writer(table_path))
+         .writeStream.outputMode("update")
+         .foreachBatch(batch_log_writer(table_path, lambda log: latest_per_key(log, ["statusID"])))
          .option("checkpointLocation", checkpoint_path).trigger(**(trigger or DEFAULT_TRIGGER)).start())
     return [q]
 
@@ -134,14 +141,55 @@ def read_first_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_per_key(read_batch_log(spark, table_path, FIRST_DELIVERY_SCHEMA), ["statusID"])
 
 
+TAG_CHANGE_SCHEMA = StructType([StructField("hashTag", StringType()), StructField("createdDay", DateType()),
+                                StructField("change", LongType())])
+# What is remembered of a post: where its first delivery came from, and what it counts for.
+_FIRST_STATE = "received_at long, file_name string, line_no long, day date, tags array<string>"
+
+
+def _tag_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Counts to add for a post's first delivery, and to take off if it replaces another."""
+    rows = (row for batch in batches for row in batch[["received_at", "file_name", "line_no", "day", "tags"]].itertuples(
+        index=False, name=None))
+    first = min(rows, key=lambda r: r[:3])
+    known = state.get if state.exists else None
+    if known is None or first[:3] < tuple(known[:3]):
+        tags = [str(t) for t in first[4]]
+        state.update((int(first[0]), first[1], int(first[2]), first[3], tags))
+        changes = [(t, first[3], 1) for t in tags] + ([(t, known[3], -1) for t in known[4]] if known else [])
+        yield pd.DataFrame(changes, columns=["hashTag", "createdDay", "change"])
+
+
+def _summed_changes(log: DataFrame) -> DataFrame:
+    return log.groupBy("hashTag", "createdDay").agg(F.sum("change").alias("change")).filter("change != 0")
+
+
+def start_daily_hashtag_counts(lines: DataFrame, table_path: str, checkpoint_path: str,
+                               trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the number of posts per (lower-cased tag, UTC day) up to date in a table.
+
+    A post counts through its first accepted delivery, by (received_at, file_name, line_no) in
+    whatever order the lines are read, and not at all if that came over 48 hours after its own
+    time.  Each micro-batch stores the counts it changes; a delivery that turns out to be
+    earlier than the one counted takes that one's tags off again.
+    """
+    accepted = parse_post_lines(lines).filter(F.col("reason").isNull())
+    on_time = F.col("received_at") <= F.col("createdAt") + F.make_dt_interval(hours=F.lit(LATENESS_LIMIT_HOURS))
+    slim = accepted.select("statusID", F.unix_micros("received_at").alias("received_at"), "file_name", "line_no",
+                           local_day(F.col("createdAt")).alias("day"),
+                           F.when(on_time, distinct_lower_tags()).otherwise(F.array().cast("array<string>")).alias("tags"))
+    changes = slim.groupBy("statusID").applyInPandasWithState(
+        _tag_changes, TAG_CHANGE_SCHEMA, _FIRST_STATE, "update", GroupStateTimeout.NoTimeout)
+    log = batch_log_writer(table_path, _summed_changes)
+    q = (changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: log(_summed_changes(batch), n))
+         .option("checkpointLocation", checkpoint_path).trigger(**(trigger or DEFAULT_TRIGGER)).start())
+    return [q]
+
+
 def read_daily_hashtag_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Posts per (lower-cased tag, UTC day), without those first delivered too late."""
-    on_time = read_first_deliveries(spark, table_path).filter(
-        F.col("received_at") <= F.col("createdAt") + F.make_dt_interval(hours=F.lit(LATENESS_LIMIT_HOURS)))
-    day = F.date_from_unix_date(F.floor(F.unix_micros("createdAt") / F.lit(86_400_000_000)).cast("int"))
-    counts = (on_time.select(F.explode(distinct_lower_tags()).alias("hashTag"), day.alias("createdDay"))
-              .groupBy("hashTag", "createdDay").agg(F.count(F.lit(1)).alias("count")))
-    return counts.select("hashTag", F.date_format("createdDay", "yyyy.MM.dd").alias("shortDate"), "count")
+    """Posts per (lower-cased tag, UTC day) as of the last micro-batch."""
+    counts = _summed_changes(read_batch_log(spark, table_path, TAG_CHANGE_SCHEMA))
+    return counts.select("hashTag", short_date(F.col("createdDay")).alias("shortDate"), F.col("change").alias("count"))
 
 
 def read_top_hashtags(spark: SparkSession, table_path: str, k: int = 10) -> DataFrame:
@@ -160,7 +208,7 @@ def start_latest_mentions(lines: DataFrame, term: str, n: int, table_path: str,
     matched = accepted.filter(mentions_term(F.col("filteredText"), term)).select(
         "userName", "statusID", "createdDate")
     order = [F.col("createdDate").desc(), F.col("statusID").desc()]
-    write = batch_log_writer(table_path)
+    write = batch_log_writer(table_path, lambda log: top_k(log, order, n))
 
     def keep_latest(batch: DataFrame, batch_id: int) -> None:
         write(top_k(batch, order, n), batch_id)

@@ -6,11 +6,15 @@ a broken line, and tags in several cases.
 
 import datetime as dt
 import json
+import random
 import time
+from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
 
 from tabletalk.schemas import FEED_LINE_SCHEMA
-from tabletalk.streaming import jobs
+from tabletalk.streaming import jobs, sinks
 
 
 def post(sid, created, tags, text="Orbit Farmers night", user="ada"):
@@ -61,7 +65,7 @@ def test_ingest_and_quarantine(spark, scratch):
 
 
 def test_daily_counts_dedupe_and_lateness(spark, scratch):
-    run_twice(spark, scratch, lambda s: jobs.start_first_deliveries(s, f"{scratch}/c", f"{scratch}/ck"))
+    run_twice(spark, scratch, lambda s: jobs.start_daily_hashtag_counts(s, f"{scratch}/c", f"{scratch}/ck"))
     got = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
     assert got == {("meeplefest2016", "2016.08.04", 1), ("x", "2016.08.04", 2), ("y", "2016.08.06", 1)}
 
@@ -85,7 +89,9 @@ def test_tags_come_from_the_first_delivery(spark, scratch):
         jobs.feed_stream(spark, f"{scratch}/landing/*", 1), f"{scratch}/c", f"{scratch}/ck"))
     tags = {r.hashTag for r in jobs.read_top_hashtags(spark, f"{scratch}/c", 10).collect()}
     assert tags == {"first", "backlog", "too", "late"}
-    daily = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
+    jobs.run_to_end(jobs.start_daily_hashtag_counts(
+        jobs.feed_stream(spark, f"{scratch}/landing/*", 1), f"{scratch}/d", f"{scratch}/ck_d"))
+    daily = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/d").collect()}
     assert daily == {("first", "2016.08.04", 1), ("backlog", "2016.08.04", 1)}
 
 
@@ -119,7 +125,7 @@ def test_stop_in_the_middle_then_resume(spark, scratch):
     def start_all():
         lines = jobs.feed_stream(spark, f"{landing}/*", 1)
         return (jobs.start_ingest(lines, f"{scratch}/posts", f"{scratch}/q", f"{scratch}/ck_i")
-                + jobs.start_first_deliveries(lines, f"{scratch}/c", f"{scratch}/ck_c"))
+                + jobs.start_daily_hashtag_counts(lines, f"{scratch}/c", f"{scratch}/ck_c"))
 
     stop_after_first_batch(start_all())
     jobs.run_to_end(start_all())
@@ -129,3 +135,33 @@ def test_stop_in_the_middle_then_resume(spark, scratch):
     assert jobs.read_quarantine(spark, f"{scratch}/q").count() == 2
     got = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
     assert got == {("meeplefest2016", "2016.08.04", 1), ("x", "2016.08.04", 2), ("y", "2016.08.06", 1)}
+
+
+@pytest.mark.parametrize("snapshot_every", [2, 100])
+def test_daily_counts_are_right_after_every_batch(spark, scratch, monkeypatch, snapshot_every):
+    """Random deliveries in random order, so that later batches bring earlier deliveries."""
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", snapshot_every)
+    pick = random.Random(snapshot_every)
+    seen = []
+    for n in range(5):
+        rows = []
+        for line_no in range(12):
+            hours, sid, tags = pick.randint(0, 60), pick.randint(1, 6), pick.sample(["a", "B", "c", "C"], pick.randint(0, 3))
+            rows.append((f"f{n}", line_no, T0 + dt.timedelta(hours=hours), post(sid, "2016.08.04 10:00:00 +0000", tags)))
+            seen.append((sid, hours, f"f{n}", line_no, {t.lower() for t in tags}))
+        land(spark, f"{scratch}/landing", [(n, rows)])
+        jobs.run_to_end(jobs.start_daily_hashtag_counts(
+            jobs.feed_stream(spark, f"{scratch}/landing/*", 1), f"{scratch}/c", f"{scratch}/ck"))
+        firsts = {sid: min(r[1:] for r in seen if r[0] == sid) for sid, *_ in seen}
+        want = Counter(t for hours, _, _, tags in firsts.values() if hours <= 48 for t in tags)
+        got = {(r.hashTag, r["count"]) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
+        assert got == set(want.items())
+
+
+def test_a_replayed_batch_counts_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    write = sinks.batch_log_writer(f"{scratch}/t", lambda log: log.groupBy("k").agg(F.sum("n").alias("n")))
+    for batch_id in (0, 0, 1, 1, 2, 2):
+        write(spark.createDataFrame([("x", 1)], "k string, n long"), batch_id)
+    log = sinks.read_batch_log(spark, f"{scratch}/t", spark.createDataFrame([], "k string, n long").schema)
+    assert sorted(tuple(r) for r in log.collect()) == [("x", 1, 2), ("x", 2, 1)]
