@@ -112,9 +112,9 @@ def _first_failure(checks: list[tuple[str, Column]], parsed_ok: Column) -> Colum
     return reason
 
 
-def _parsed(lines: DataFrame, fields: list[str], line_col: str) -> tuple[DataFrame, Column]:
+def _parsed(lines: DataFrame, fields: list[str], line_col: str, options: dict[str, str] = _STRICT) -> tuple[DataFrame, Column]:
     framed = F.concat(F.lit(_FRAME[0]), F.col(line_col), F.lit(_FRAME[1]))
-    j = F.from_json(framed, _framed_struct(fields), _STRICT)
+    j = F.from_json(framed, _framed_struct(fields), options)
     # The parsed struct is produced by a one-element generator.  Filters on the
     # validation result cannot be pushed below a generator, so Catalyst never
     # copies the JSON parse into each field test: every line is parsed once.
@@ -177,6 +177,78 @@ def parse_account_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return df.withColumn("reason", _first_failure(checks, parsed_ok)).drop("_j")
 
 
+_LOOSE = {"allowUnquotedFieldNames": "true", "allowUnquotedControlChars": "true"}
+
+
+def _is_one_value(line: Column, options: dict[str, str]) -> Column:
+    """The line is one complete JSON value under these parser options."""
+    parsed = F.from_json(F.concat(F.lit(_FRAME[0]), line, F.lit(_FRAME[1])),
+                         f"record variant, complete boolean, `{_CORRUPT}` string", options)
+    return F.coalesce(parsed["complete"], F.lit(False)) & parsed[_CORRUPT].isNull()
+
+
+def _loose_integer(v: Column, type_name: str) -> tuple[Column, Column]:
+    """Value of an integer that may be quoted, and the array of forms that took."""
+    text = _as(v, "string")
+    quoted = (_kind(v) == "STRING") & text.rlike(r"\A-?[0-9]+\z")
+    value = F.when(quoted, text.try_cast(type_name)).when(_kind(v) == "BIGINT", _as(v, type_name))
+    return value, F.when(quoted, F.array(F.lit("quoted")))
+
+
+def _filled_date(text: Column) -> Column:
+    """A date text with its leading zeros filled in; other texts stay."""
+    shape = r"\A([0-9]{4})\.([0-9]{1,2})\.([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) ([+-][0-9]{4})\z"
+    two = [F.lpad(F.regexp_extract(text, shape, i), 2, "0") for i in range(2, 7)]
+    return F.when(text.rlike(shape), F.format_string(
+        "%s.%s.%s %s:%s:%s %s", F.left(text, F.lit(4)), *two, F.right(text, F.lit(5)))).otherwise(text)
+
+
+def recover_post_lines(rejected: DataFrame, line_col: str = "line") -> DataFrame:
+    """Rejected post lines that are only written loosely: the ten fields and ``mended``.
+
+    Allowed besides the rules of ``parse_post_lines`` are keys without quotes (``key``), raw
+    tabs inside strings (``tab``), integers as strings of digits (``quoted``), counts with a
+    fraction, which is dropped (``fraction``), and date parts without a leading zero
+    (``date``).  ``mended`` names the forms that a line needed, ascending.  Lines that miss
+    or distort data otherwise are left out.  Other columns of ``rejected`` stay.
+    """
+    line = F.col(line_col)
+    # Tabs between values are regular, so the text with spaces for tabs shows what else is wrong.
+    spaced = F.translate(line, "\t", " ")
+    bare_keys = _STRICT | {"allowUnquotedFieldNames": "true"}
+    shape = F.when(_is_one_value(line, _STRICT), F.array().cast("array<string>")).when(
+        _is_one_value(line, bare_keys), F.array(F.lit("key"))).when(
+        _is_one_value(spaced, _STRICT), F.array(F.lit("tab"))).when(
+        _is_one_value(spaced, bare_keys), F.array(F.lit("key"), F.lit("tab")))
+    df, parsed_ok = _parsed(rejected.withColumn("_shape", shape), POST_FIELDS, line_col, _STRICT | _LOOSE)
+    v = {f: F.col(f"_j.record.{f}") for f in POST_FIELDS}
+    values, forms, strict = {}, [F.col("_shape")], {}
+    for f in ("statusID", "userID"):
+        values[f], form = _loose_integer(v[f], "bigint")
+        forms.append(form)
+    for f in ("retweetCount", "favoriteCount"):
+        whole, form = _loose_integer(v[f], "int")
+        fraction = _kind(v[f]).startswith("DECIMAL")
+        values[f] = F.when(fraction, _as(v[f], "int")).otherwise(whole)
+        forms += [form, F.when(fraction, F.array(F.lit("fraction")))]
+    for f in ("userName", "filteredText"):
+        strict[f] = _text_field(v[f], line, f)
+    for f in ("geoLat", "geoLon"):
+        strict[f] = _double_field(v[f])
+    strict["hashTags"] = _tag_array_field(v["hashTags"])
+    values |= {f: F.when(field.ok, field.value) for f, field in strict.items()}
+    written = F.when(_kind(v["createdDate"]) == "STRING", _as(v["createdDate"], "string"))
+    values["createdDate"] = _filled_date(written)
+    forms.append(F.when(written != values["createdDate"], F.array(F.lit("date"))))
+    none = F.array().cast("array<string>")
+    mended = F.array_sort(F.array_distinct(F.concat(*[F.coalesce(f, none) for f in forms])))
+    df = df.withColumns({f: values[f] for f in POST_FIELDS} | {"mended": mended})
+    whole = created_at(F.col("createdDate")).isNotNull() & parsed_ok & F.col("_shape").isNotNull()
+    for f in POST_FIELDS:
+        whole = whole & F.col(f).isNotNull()
+    return df.filter(whole & (F.size("mended") > 0)).drop("_j", "_shape")
+
+
 def valid_posts(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     """Accepted post lines: the ten fields, date columns and the line's origin."""
     day = local_day(F.col("createdAt"), tz)
