@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletalk.llm import golay
-from tabletalk.llm.common import materialise
+from tabletalk.llm.common import attach, materialise
 from tabletalk.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -64,16 +64,64 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(part[rows])], ["key", "fp"])
 
 
-def close_pairs(prints: DataFrame, max_distance: int = golay.MAX_DISTANCE) -> DataFrame:
-    """Pairs (a < b) of distinct fingerprints at most ``max_distance`` (up to 3) bits apart."""
+def connect(prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between distinct fingerprints that connect all those a chain of close pairs connects.
+
+    Every fingerprint reached takes all close ones that are still alone, so there are fewer
+    links than fingerprints, however many pairs are close.
+    """
+    alone, found, reached = prints, [], []
+    while len(alone):
+        if not reached:
+            reached, alone = [alone[0]], alone[1:]
+        at = reached.pop()
+        near = np.bitwise_count((alone ^ at).view(np.uint64)) <= max_distance
+        taken, alone = alone[near], alone[~near]
+        found.append((np.full(len(taken), at), taken))
+        reached.extend(taken)
+    return tuple(np.concatenate(side) if side else prints[:0] for side in zip(*found)) or (prints[:0], prints[:0])
+
+
+def _group_links(max_distance: int):
+    """Links within each key's fingerprints; rows come sorted by key and fingerprint."""
+    def linked(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        first = starts[sizes == 2]  # most groups are pairs or alone
+        close = np.bitwise_count((prints[first] ^ prints[first + 1]).view(np.uint64)) <= max_distance
+        pairs = [(prints[first[close]], prints[first[close] + 1])]
+        pairs += [connect(prints[a:a + n], max_distance) for a, n in zip(starts[sizes > 2], sizes[sizes > 2])]
+        a, b = (np.concatenate(side) for side in zip(*pairs))
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group: list[tuple[np.ndarray, np.ndarray]] = []  # a key may go on in the next batch
+        for batch in batches:
+            keys, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            if not len(keys):
+                continue
+            last = np.searchsorted(keys, keys[-1])
+            if last or open_group and open_group[-1][0][-1] != keys[0]:
+                open_group.append((keys[:last], prints[:last]))
+                yield linked(*(np.concatenate(side) for side in zip(*open_group)))
+                open_group = []
+            open_group.append((keys[last:], prints[last:]))
+        if open_group:
+            yield linked(*(np.concatenate(side) for side in zip(*open_group)))
+
+    return found
+
+
+def connecting_pairs(prints: DataFrame, max_distance: int = golay.MAX_DISTANCE) -> DataFrame:
+    """Pairs (a < b) of distinct fingerprints at most ``max_distance`` (up to 3) bits apart.
+
+    Not all such pairs, but enough to connect whatever they all connect.
+    """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be 0 to {golay.MAX_DISTANCE}")
     keyed = prints.select("fp").mapInArrow(_with_keys, "key long, fp long")
-    left = keyed.select("key", F.col("fp").alias("a"))
-    right = keyed.select(F.col("key").alias("other"), F.col("fp").alias("b"))
-    near = (F.col("key") == F.col("other")) & (F.col("a") < F.col("b")) & (
-        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    return left.join(right, near).select("a", "b").distinct()
+    grouped_keys = keyed.repartition("key").sortWithinPartitions("key", "fp")
+    return grouped_keys.mapInArrow(_group_links(max_distance), "a long, b long").distinct()
 
 
 def _fingerprinted(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, shingle: int,
@@ -86,13 +134,13 @@ def _fingerprinted(spark: SparkSession, docs: DataFrame, doc_id: str, text: str,
 def _chosen_rows(spark: SparkSession, rows: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct fingerprint, the doc_id and row number that stand for its whole group."""
     best = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("best")
-    prints = materialise(spark, rows.groupBy("fp").agg(best), "distinct-fingerprints")
-    roots = connected_components(spark, close_pairs(prints, max_distance))
+    prints = materialise(spark, rows.groupBy("fp").agg(best, F.count(F.lit(1)).alias("rows")), "distinct-fingerprints")
+    roots = connected_components(spark, connecting_pairs(prints, max_distance))
     joined = prints.join(roots, prints["fp"] == roots["node"]).select("root", "best")
     chosen = joined.groupBy("root").agg(F.min("best").alias("chosen"))
     linked = roots.join(chosen, "root").select("node", "chosen")
     return prints.join(linked, prints["fp"] == linked["node"], "left").select(
-        F.col("fp").alias("print"), F.coalesce("chosen", "best").alias("chosen"))
+        "fp", F.coalesce("chosen", "best").alias("chosen"), "rows")
 
 
 def grouped(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -106,8 +154,9 @@ def grouped(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text:
     result; other columns of ``docs`` are not used.
     """
     rows = _fingerprinted(spark, docs, doc_id, text, shingle)
-    chosen = _chosen_rows(spark, rows, max_distance)
-    return rows.join(chosen, rows["fp"] == chosen["print"]).select(
+    chosen = materialise(spark, _chosen_rows(spark, rows, max_distance), "chosen-rows")
+    # Copies of one text share a fingerprint, which may be very common.
+    return attach(rows.select("doc_id", "fp"), chosen, "fp", "rows").select(
         "doc_id", "fp", F.col("chosen.doc_id").alias("component_id"))
 
 

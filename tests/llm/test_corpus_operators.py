@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from tabletalk.llm import (
@@ -199,3 +200,47 @@ def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert simhash.grouped(spark, empty).count() == quality_rules.keep_good(empty).count() == 0
     assert personal_data.redact(empty).count() == byte_pairs.encode(empty, RANKS).count() == 0
+
+
+def plain_fingerprint(text: str) -> int:
+    words = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_a_plain_version():
+    for text in [*ODD, "A b", "Ünï CODE À la carte", "a\x1cb c d", "one two three"]:
+        assert simhash.text_fingerprint(text) % 2 ** 64 == plain_fingerprint(text)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_links_connect_what_all_close_pairs_connect(spark, seed):
+    """Dense clouds around a few centres, and chains that only lead from one to the next."""
+    random = np.random.default_rng(seed)
+    prints = {0, 2 ** 63}
+    for _ in range(4):
+        centre = int(random.integers(0, 2 ** 63)) * 2
+        prints |= {centre ^ sum(1 << int(b) for b in random.choice(64, random.integers(0, 4), replace=False)) for _ in range(60)}
+        for step in range(5):
+            centre ^= 7 << (3 * step)
+            prints.add(centre)
+    signed = sorted(p - 2 ** 64 if p >= 2 ** 63 else p for p in prints)
+    links = simhash.connecting_pairs(spark.createDataFrame([(p,) for p in signed], "fp long").repartition(4)).collect()
+    assert all(bin((r.a ^ r.b) % 2 ** 64).count("1") <= 3 for r in links)
+
+    def groups(pairs):
+        root = {p: p for p in signed}
+        def find(p):
+            while root[p] != p:
+                p = root[p]
+            return p
+        for a, b in pairs:
+            root[find(a)] = find(b)
+        together = collections.defaultdict(set)
+        for p in signed:
+            together[find(p)].add(p)
+        return {frozenset(g) for g in together.values()}
+
+    close = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if bin((a ^ b) % 2 ** 64).count("1") <= 3]
+    assert groups((r.a, r.b) for r in links) == groups(close)
