@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletalk.functions.dates import parse_day, text_day_bounds
 from tabletalk.operators import authors, quality, sketches
 from tabletalk.operators.posts import counted_posts, counted_posts_in_range, with_day_parts
 from tabletalk.plans import reports
@@ -101,13 +102,14 @@ FROM ranked WHERE rank_no <= 10"""
 
 
 # The engagement question as SQL text over the views ``tweets`` and ``users``;
-# the date bounds are bound parameters and compared with the short date text.
+# the date bounds are bound parameters and compared with the short date text.  The wider
+# bounds on the stored date text reach the scan, which skips row groups out of range.
 ENGAGEMENT_STATEMENT = """
 WITH per_handle AS (
   SELECT userName, count(*) AS posts,
          sum(CAST(favoriteCount AS BIGINT) + CAST(retweetCount AS BIGINT)) AS total
   FROM tweets
-  WHERE shortDate BETWEEN :start AND :end
+  WHERE shortDate BETWEEN :start AND :end AND createdDate >= :text_start AND createdDate < :text_end
   GROUP BY userName
 )
 SELECT u.userType, u.screenName, coalesce(u.userName, 'Not Parseable') AS userName,
@@ -126,7 +128,12 @@ def register_views(posts: DataFrame, accounts: DataFrame) -> None:
 def sql_user_engagement_of(posts: DataFrame, accounts: DataFrame, start: str = DEFAULT_START,
                            end: str = DEFAULT_END) -> DataFrame:
     register_views(posts, accounts)
-    return posts.sparkSession.sql(ENGAGEMENT_STATEMENT, args={"start": start, "end": end})
+    try:
+        low, high = text_day_bounds(parse_day(start), parse_day(end))
+    except ValueError:  # bounds are plain text and need not be dates
+        low, high = "", "\U0010ffff"
+    return posts.sparkSession.sql(ENGAGEMENT_STATEMENT, args={
+        "start": start, "end": end, "text_start": low, "text_end": high})
 
 
 def sql_user_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -161,10 +168,11 @@ SELECT userType, strftime(createdDay, '%Y.%m.%d') AS shortDate, count(*) AS post
 FROM joined GROUP BY userType, createdDay"""
 
 
-def daily_category_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts per category and UTC day in the default range, authors joined by id."""
+def daily_category_counts(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                          tz: str = "UTC") -> DataFrame:
+    """Posts per category and day in ``tz`` of a date range, authors joined by id."""
     posts, accounts = _inputs(spark, root)
-    counted = counted_posts_in_range(posts, DEFAULT_START, DEFAULT_END)
+    counted = counted_posts_in_range(posts, start, end, tz)
     daily = with_day_parts(authors.daily_counts_by_id(counted, accounts))
     return daily.select("userType", "shortDate", "count", "year", "month", "day")
 

@@ -24,7 +24,7 @@ from tabletalk.plans import hashtag_queries
 from tabletalk.plans.sinks import read_json_lines, report_path, term_slug, write_json_lines
 from tabletalk.plans.sql_common import (ACCOUNT_LINES_CTE, COUNTED_POSTS_CTE, INGESTED_POSTS_CTE,
                                        POST_LINES_CTE)
-from tabletalk.schemas import (ACCOUNT_FIELDS, ACCOUNT_SCHEMA, DEFAULT_END, DEFAULT_N, DEFAULT_START,
+from tabletalk.schemas import (ACCOUNT_FIELDS, ACCOUNT_SCHEMA, DEFAULT_CANDIDATES, DEFAULT_END, DEFAULT_N, DEFAULT_START,
                                DEFAULT_TAG, DEFAULT_TERM, INGESTED_ACCOUNT_SCHEMA, POST_DERIVED_SCHEMA,
                                POST_FIELDS, REJECT_SCHEMA)
 from tabletalk.session import new_run_folder
@@ -273,13 +273,14 @@ BUILD_STATUS_TEXTS_SQL = "WITH " + STATUS_TEXTS_CTE + " SELECT statusID, statusT
 def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines: DataFrame,
                    gazetteer: DataFrame, out_root: str, start: str | dt.date = DEFAULT_START,
                    end: str | dt.date = DEFAULT_END, tag: str = DEFAULT_TAG, term: str = DEFAULT_TERM,
-                   n: int = DEFAULT_N) -> DataFrame:
+                   n: int = DEFAULT_N, candidates: int | None = DEFAULT_CANDIDATES) -> DataFrame:
     """Ingest both feeds, write the five reports below ``out_root``, return their paths.
 
     Each run writes its ingested tables and quarantine to a folder of its own below ``out_root/_tables``;
     every report reads those written tables, so the feeds are parsed once and a
     lost executor never reaches back to the raw lines.  Each report replaces only
     its own folder, so a rerun after a stop leaves every folder complete.
+    The locations report resolves the ``candidates`` most common spellings (None for all).
     Returns one row per report: report, path (relative to ``out_root``), row_count.
     """
     segments = {
@@ -303,7 +304,7 @@ def run_report_job(spark: SparkSession, profile_lines: DataFrame, status_lines:
     # The ingested table holds valid posts only and is partitioned by UTC day:
     # each report reads just the columns it uses and, for a range, those days.
     planned = {
-        "top_locations": reports.top_locations(accounts, gazetteer),
+        "top_locations": reports.top_locations(accounts, gazetteer, candidates),
         "top_users_by_engagement": reports.top_users_by_engagement(posts, accounts, start, end, validated=True),
         "hashtag_summary": reports.hashtag_summary(posts, start, end, validated=True),
         "hashtag_daily_counts": reports.hashtag_daily_counts(posts, accounts, tag, start, end, validated=True),
