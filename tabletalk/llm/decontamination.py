@@ -4,21 +4,24 @@ A document and an item are compared if they share a seed, a run of MIN_MATCH wor
 then marks the longest match of unmarked words again and again, so passages that were
 reordered or interrupted still count.  The share of an item's words under tiles decides.
 
-The benchmark is a stated query set: it is read in blocks of bounded size that travel to the
-workers, and every document is scanned once per block where it lies, without a shuffle.
+The benchmark is a stated query set: it is read in blocks of bounded size, one at a time,
+and every document is scanned once per block where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletalk.llm.common import materialise
+
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 BLOCK_WORDS = 500_000
@@ -146,19 +149,40 @@ def _search(block: Block, coverage: float):
     return searched
 
 
-def leaked_items(text: Column, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
-                 coverage: float = MIN_COVERAGE) -> Column:
-    """The benchmark items that a text contains, with their matched words and coverage.
+def _passes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[Block, bool]]:
+    """The blocks one after the other, each with whether it is the last."""
+    blocks = _blocks(benchmark, item_id, text)
+    block = next(blocks, None)
+    while block is not None:
+        following = next(blocks, None)
+        yield block, following is None
+        block = following
+
+
+def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
+               item_id: str = "item_id", item_text: str = "text", coverage: float = MIN_COVERAGE) -> DataFrame:
+    """``doc_id``, ``item_id``, ``matched`` words and ``coverage`` for each benchmark item in a document.
 
-    Null and empty texts, and items without words, match nothing; repeated items are each
-    listed; an empty benchmark gives empty lists.
+    Null and empty texts, and items without words, match nothing; repeated documents and items
+    are each listed; an empty table on either side gives no rows.  What one block finds is
+    stored before the next is read, so memory does not grow with the benchmark.
     """
-    found = [F.array().cast(HITS)]
-    for block in _blocks(benchmark, item_id, item_text):
-        found.append(_search(block, coverage)(F.coalesce(text, F.lit(""))))
-    return F.concat(*found)
+    found = []
+    for block, last in _passes(benchmark, item_id, item_text):
+        hits = docs.select(docs[doc_id].alias("doc_id"), F.explode(
+            _search(block, coverage)(F.coalesce(docs[text], F.lit("")))).alias("hit")).select("doc_id", "hit.*")
+        found.append(hits if last else materialise(spark, hits, "leaks"))
+    nothing = docs.select(docs[doc_id].alias("doc_id"), F.explode(F.array().cast(HITS)).alias("hit")).select("doc_id", "hit.*")
+    return reduce(DataFrame.union, found) if found else nothing
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows that contain a benchmark item; columns unchanged."""
-    return docs.filter(F.size(leaked_items(docs[text], benchmark)) == 0)
+def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that contain a benchmark item; columns unchanged.
+
+    Null and empty texts stay; repeated rows are treated alike; an empty benchmark drops
+    nothing.  The rows that one block leaves are stored before the next is read.
+    """
+    for block, last in _passes(benchmark, "item_id", "text"):
+        docs = docs.filter(F.size(_search(block, MIN_COVERAGE)(F.coalesce(docs[text], F.lit("")))) == 0)
+        docs = docs if last else materialise(spark, docs, "without-leaks")
+    return docs

@@ -90,9 +90,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, with the share of the item that it covers."""
-    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
-    found = docs.select("doc_id", F.explode(decontamination.leaked_items(docs["text"], benchmark)).alias("hit"))
-    return found.select("doc_id", F.col("hit.item_id").cast("long").alias("item_id"), "hit.matched", "hit.coverage")
+    found = decontamination.find_leaks(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", F.col("item_id").cast("long").alias("item_id"), "matched", "coverage")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -136,14 +136,47 @@ def test_archive_round_trip(spark):
     assert [r.page_id for r in warc.find_captures(folder, files, one).collect()] == [7]
 
 
-def test_benchmark_leaks_also_when_reordered(spark):
+@pytest.mark.parametrize("block_words", [1, 500_000])
+def test_benchmark_leaks_also_when_reordered(spark, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
     item = "one two three four five six seven eight nine ten eleven twelve"
     half = item.split()
     texts = [f"{prose(3, 40)} {item}. {prose(4, 9)}", " ".join(half[6:] + ["so"] + half[:6]), prose(5, 300), "one two three", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, prose(9, 20))], "item_id long, text string")
-    assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {2, 3, 4, 5}
-    assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == len(texts)
+    assert {r.doc_id for r in decontamination.drop_contaminated(spark, docs, bench).collect()} == {2, 3, 4, 5}
+    assert decontamination.drop_contaminated(spark, docs, bench.limit(0)).count() == len(texts)
+    leaks = decontamination.find_leaks(spark, docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.matched, r.coverage) for r in leaks} == {(0, "1", 12, 1.0), (1, "1", 12, 1.0)}
+    assert decontamination.find_leaks(spark, docs, bench.limit(0)).count() == 0
+
+
+def plain_tiling(item: list[int], doc: list[int], least: int) -> int:
+    """Mark the longest common run of unmarked words until none is left that is long enough."""
+    item, doc, covered = list(item), list(doc), 0
+    while True:
+        runs = []
+        for i in range(len(item)):
+            for d in range(len(doc)):
+                n = 0
+                while i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n] and item[i + n] is not None:
+                    n += 1
+                runs.append((-n, i, d))
+        n, i, d = min(runs)
+        if -n < least:
+            return covered
+        item[i:i - n], doc[d:d - n] = [None] * -n, [f"used {k}" for k in range(-n)]
+        covered -= n
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_tiling_equals_a_plain_version(seed):
+    random = np.random.default_rng(seed)
+    item = random.permutation(30) + 1
+    doc = np.concatenate([item[a:a + random.integers(2, 12)] if random.random() < 0.7 else random.integers(0, 60, 4)
+                          for a in random.integers(0, 28, 8)])
+    doc = np.where(doc > 30, 0, doc)
+    assert decontamination.tile(item, doc) == plain_tiling(item.tolist(), doc.tolist(), decontamination.MIN_MATCH)
 
 
 def test_personal_data_positions(docs):
