@@ -17,28 +17,28 @@ from tabletalk.sources import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
+    """Drop documents that break a quality rule; null and empty texts break one."""
     return quality_rules.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates; repeated rows and texts without words are such groups."""
     return simhash.drop_near_duplicates(spark, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return decontamination.drop_contaminated(docs, read_table(spark, root, "benchmark"))
+    """Drop documents that contain a benchmark item; null and empty texts contain none."""
+    return decontamination.drop_contaminated(spark, docs, read_table(spark, root, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by its kind; the length column follows the new text."""
+    """Replace personal data by its kind; null texts stay null, and the length column follows the new text."""
     clean = personal_data.redact(docs)
     return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, with a digest of the text that they decode to."""
+    """Token ids of every row, repeated ones too, with a digest of the text they decode to; a null text is empty."""
     encoded = byte_pairs.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
