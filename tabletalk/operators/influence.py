@@ -53,6 +53,8 @@ def influence(accounts: DataFrame, links: DataFrame, tolerance: float = 1e-10, h
     state = links.groupBy("account").agg(F.count(F.lit(1)).alias("mentioned_by"),
                                          (DAMPING * F.sum(1 / F.col("links"))).alias("moving"))
     state = stored(state.select("account", "mentioned_by", (1 + F.col("moving")).alias("total"), "moving"), "influence")
+    # From now on only accounts that are mentioned themselves have something to pass on.
+    links = stored(links.join(state.select(F.col("account").alias("source")), "source", "left_semi"), "mention-links")
     while (state.agg(F.sum("moving")).first()[0] or 0) > tolerance * n:
         for _ in range(hops):
             came = passed_on(state).withColumnRenamed("moving", "came")
