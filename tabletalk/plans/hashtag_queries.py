@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletalk.operators import hashtags as tags_op
-from tabletalk.operators import sketches, trends
+from tabletalk.operators import effects, sketches, trends
 from tabletalk.operators.authors import account_multiplicity
 from tabletalk.operators.posts import counted_posts, counted_posts_in_range, has_hashtag, with_day_parts
 from tabletalk.plans import reports
@@ -264,3 +264,8 @@ def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
 def hashtag_communities(spark: SparkSession, root: str) -> DataFrame:
     """Hashtags grouped into topics by how often they are used together."""
     return trends.hashtag_communities(counted_posts(read_table(spark, root, "posts")).select("hashTags"))
+
+
+def hashtag_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How many times the likes and shares each hashtag goes with, whoever uses it."""
+    return effects.hashtag_effect(counted_posts(read_table(spark, root, "posts")))
