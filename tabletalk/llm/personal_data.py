@@ -13,6 +13,7 @@ their cost stays linear, also on very long runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletalk.llm.common import let
+from tabletalk.session import stored
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
 BASE_KINDS = 4
@@ -34,6 +36,7 @@ WORD = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+"
 DIGITS = r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){8,}+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 CONTEXT = 24
+BLOCK = 128
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 # Formats that settle a proposal, used as labels for training.
@@ -43,16 +46,32 @@ NUMBER_CUE = r"(?i)phone|tel|fax|mobil|call|card|account|iban|konto|cuenta|compt
 FEATURES = ("length", "digits", "capitals", "variety", "switches", "separators", "secret_cue", "number_cue")
 
 
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an integer array joined with all before it, such as running sums.
+
+    Appending to an array copies it, so values are joined in blocks first and then across them.
+    """
+    def simple(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, n: F.array_append(
+            done, F.coalesce(join(F.get(done, F.size(done) - 1), n), n)))
+
+    blocks = let(values, lambda v: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(BLOCK)),
+        lambda at: simple(F.slice(v, at + 1, F.lit(BLOCK)))))
+    return let(blocks, lambda blocks: let(
+        simple(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1))),
+        lambda totals: F.flatten(F.transform(blocks, lambda b, i: F.transform(
+            b, lambda n: F.coalesce(join(F.get(totals, i - 1), n), n))))))
+
+
 def _matches(text: Column, pattern: str, needs: str | None = None) -> Column:
     """All matches in order, as structs of start, end (in characters), hit and the text before it."""
     empty = F.array().cast("array<struct<start:int,end:int,hit:string,before:string>>")
 
     def placed(hits: Column, gaps: Column) -> Column:
         # A match starts after all gaps and matches before it.
-        ends = F.aggregate(
-            F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda g, h: F.char_length(g) + F.char_length(h)),
-            F.array().cast("array<int>"),
-            lambda done, n: F.array_append(done, n + F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))))
+        ends = running(F.transform(hits, lambda h, i: F.char_length(F.get(gaps, i)) + F.char_length(h)),
+                       lambda before, n: before + n)
         return let(ends, lambda ends: F.transform(hits, lambda h, i: F.struct(
             (F.get(ends, i) - F.char_length(h)).alias("start"), F.get(ends, i).alias("end"), h.alias("hit"),
             F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"))))
@@ -147,21 +166,19 @@ def train(docs: DataFrame, text: str = "text", max_rows: int = 20_000, precision
     labelled = found.select("p.*", F.when(
         F.col("p.kind") == 4, F.col("p.hit").rlike(KNOWN_SECRET)).otherwise(covered).cast("double").alias("label"))
     labelled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    labelled = labelled.withColumn("left_out", F.pmod(F.xxhash64("hit"), F.lit(5)) == 0).persist()
-    try:
-        classes = {r[0] for r in labelled.filter("NOT left_out").select("label").distinct().collect()}
-        if len(classes) < 2:
-            return None
-        fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(
-            labelled.filter("NOT left_out").select("features", "label"))
-        trees = [(w, _tree(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)]
-        # Trees give few different scores; two decimals keep the table small in any case.
-        scored = labelled.filter("left_out").select(
-            F.floor(100 * probability(trees, F.struct(*FEATURES))).alias("percent"), "label")
-        table = scored.groupBy("percent").agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(
-            F.desc("percent")).collect()
-    finally:
-        labelled.unpersist()
+    labelled = stored(labelled.select("features", *FEATURES, "label", (F.pmod(F.xxhash64("hit"), F.lit(5)) == 0).alias(
+        "left_out")), "labelled-proposals")
+    classes = {r[0] for r in labelled.filter("NOT left_out").select("label").distinct().collect()}
+    if len(classes) < 2:
+        return None
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(
+        labelled.filter("NOT left_out").select("features", "label"))
+    trees = [(w, _tree(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)]
+    # Trees give few different scores; two decimals keep the table small in any case.
+    scored = labelled.filter("left_out").select(
+        F.floor(100 * probability(trees, F.struct(*FEATURES))).alias("percent"), "label")
+    table = scored.groupBy("percent").agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(
+        F.desc("percent")).collect()
     threshold, good, n = 0.5, 0.0, 0
     for row in table:
         good, n = good + row.good, n + row.n
@@ -196,17 +213,25 @@ def redacted(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; overlapping spans become one."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
-    def cut(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.array_append(state["parts"], F.concat(
-                F.substr(text, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"])))
-            ).otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1))))
+    def replaced(group: Column) -> Column:
+        """The text from the end of the last cut before a group of cuts to the end of its last one."""
+        begin = F.get(group, F.lit(0))["at"]
+        piece = F.substr(text, begin + 1, F.get(group, F.size(group) - 1)["start"] - begin)
+        return let(piece, lambda piece: F.array_join(F.transform(group, lambda c: F.concat(
+            F.substr(piece, c["at"] - begin + 1, c["start"] - c["at"]), F.get(names, c["kind"]))), ""))
+
+    def joined(done: Column) -> Column:
+        cuts = F.filter(F.transform(spans, lambda s, i: F.struct(
+            F.coalesce(F.get(done, i - 1), F.lit(0)).alias("at"), s["start"].alias("start"), s["kind"].alias("kind"))),
+            lambda c: c["start"] >= c["at"])
+        # Finding a position reads the text up to it, so each group of cuts works on its own piece.
+        return let(cuts, lambda cuts: F.concat(
+            F.array_join(F.transform(F.sequence(F.lit(0), F.size(cuts) - 1, F.lit(BLOCK)), lambda at: let(
+                F.slice(cuts, at + 1, F.lit(BLOCK)), replaced)), ""),
+            F.substr(text, F.get(done, F.size(done) - 1) + 1)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(
+        let(running(F.transform(spans, lambda s: s["end"]), F.greatest), joined))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -189,6 +189,24 @@ def test_personal_data_positions(docs):
     assert clean[3].text == ODD[3] and clean[None].text is None and clean[3].kept == "kept"
 
 
+@pytest.mark.parametrize("n", [1, 127, 128, 129, 1000])
+def test_many_spans_in_one_text(spark, n):
+    # Made-up addresses; each overlaps a longer or shorter span that starts inside it.
+    text = "".join(f"é {i} to a{i}@mail.example, " for i in range(n)) + "end"
+    base = [(m.start(), m.end()) for m in re.finditer(r"a[0-9]+@[a-z.]+", text)]
+    found = spark.createDataFrame([(text,)], "text string").select(
+        "text", personal_data.all_spans(F.col("text"), None)["base"].alias("spans")).first().spans
+    assert [(s.start, s.end) for s in found] == base
+    spans = sorted([(start, 0, end) for start, end in base] + [(start + 2, 4, end + i % 9) for i, (start, end) in enumerate(base)])
+    want, at = "", 0
+    for start, kind, end in spans:
+        if start >= at:
+            want += text[at:start] + f"[{personal_data.KINDS[kind].upper()}]"
+        at = max(at, end)
+    rows = spark.createDataFrame([(text, spans)], f"text string, spans {personal_data.SPAN}")
+    assert rows.select(personal_data.redacted(F.col("text"), F.col("spans"))).first()[0] == want + text[at:]
+
+
 def test_personal_data_counts(spark, scratch):
     text = "+1 (555) 123-4567 and +1 (555) 123-4568, a@b.c"  # made up
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
