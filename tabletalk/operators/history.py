@@ -27,7 +27,8 @@ def join_as_of(events: DataFrame, instant: str, versions: DataFrame, key: str, c
 
     ``versions`` are those of ``valid_periods``.  Both sides meet per key and period of
     30 days, so a key with very many events is spread over tasks, and an event is compared
-    only with the versions of its period.
+    only with the versions of its period.  Sizes are estimated before versions are repeated per
+    period, so both sides are shuffled; a broadcast could be many times larger than it seems.
     """
     last = events.agg(F.max(_period(F.col(instant)))).first()[0]
     if last is None:
@@ -40,4 +41,4 @@ def join_as_of(events: DataFrame, instant: str, versions: DataFrame, key: str, c
     at = F.col(instant)
     met = ((F.col(key) == F.col("_key")) & (_period(at) == F.col("_in")) & (F.col("valid_from") <= at)
            & (F.col("valid_until").isNull() | (at < F.col("valid_until"))))
-    return events.join(spans, met, "left").select(*events.columns, *[F.col(f"_{c}").alias(c) for c in columns])
+    return events.join(spans.hint("merge"), met, "left").select(*events.columns, *[F.col(f"_{c}").alias(c) for c in columns])

@@ -90,3 +90,12 @@ def test_versions_valid_at_the_time(spark):
         want[i] = max(valid)[1] if valid else None
     assert {r.i: r.v for r in got.collect()} == want and got.count() == len(events)
     assert history.join_as_of(spark.createDataFrame([], "k long, at timestamp"), "at", periods, "k", ["v"]).count() == 0
+
+
+def test_versions_repeated_per_period_are_not_broadcast(spark):
+    versions = spark.createDataFrame([(1, dt.datetime(2000, 1, 1), 1, 7)], "k long, valid_from timestamp, line_no long, v long")
+    events = spark.createDataFrame([(1, dt.datetime(2016, 1, 1))], "k long, at timestamp")
+    periods = history.valid_periods(versions, "k", ["line_no"])
+    got = history.join_as_of(events, "at", periods, "k", ["v"])
+    assert [r.v for r in got.collect()] == [7]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
