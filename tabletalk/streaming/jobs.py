@@ -20,13 +20,9 @@ Jobs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from tabletalk.functions.dates import local_day, short_date
@@ -143,21 +139,29 @@ def read_first_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
 
 TAG_CHANGE_SCHEMA = StructType([StructField("hashTag", StringType()), StructField("createdDay", DateType()),
                                 StructField("change", LongType())])
-# What is remembered of a post: where its first delivery came from, and what it counts for.
-_FIRST_STATE = "received_at long, file_name string, line_no long, day date, tags array<string>"
 
 
-def _tag_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counts to add for a post's first delivery, and to take off if it replaces another."""
-    rows = (row for batch in batches for row in batch[["received_at", "file_name", "line_no", "day", "tags"]].itertuples(
-        index=False, name=None))
-    first = min(rows, key=lambda r: r[:3])
-    known = state.get if state.exists else None
-    if known is None or first[:3] < tuple(known[:3]):
-        tags = [str(t) for t in first[4]]
-        state.update((int(first[0]), first[1], int(first[2]), first[3], tags))
-        changes = [(t, first[3], 1) for t in tags] + ([(t, known[3], -1) for t in known[4]] if known else [])
-        yield pd.DataFrame(changes, columns=["hashTag", "createdDay", "change"])
+def _tag_changes(accepted: DataFrame) -> DataFrame:
+    """Counts to add for each post's first delivery, and to take off for one that it replaces.
+
+    The state lists a post's deliveries with the time of the micro-batch that read them, which
+    tells what the post counted for before the present one.
+    """
+    now = F.current_timestamp()
+    on_time = F.col("received_at") <= F.col("createdAt") + F.make_dt_interval(hours=F.lit(LATENESS_LIMIT_HOURS))
+    tags = F.when(on_time, distinct_lower_tags()).otherwise(F.array().cast("array<string>"))
+    delivery = F.struct("received_at", "file_name", "line_no", local_day(F.col("createdAt")).alias("day"), tags.alias("tags"))
+    posts = accepted.select("statusID", delivery.alias("delivery"), now.alias("read_at")).groupBy("statusID").agg(
+        F.collect_list(F.struct("delivery", "read_at")).alias("seen"))
+    earlier = F.filter("seen", lambda d: d.read_at != now)
+    posts = posts.select(F.array_min("seen").delivery.alias("first"), F.array_min(earlier).delivery.alias("known"))
+
+    def counted(delivery: str, change: int) -> Column:
+        return F.transform(F.coalesce(F.col(f"{delivery}.tags"), F.array().cast("array<string>")), lambda tag: F.struct(
+            tag.alias("hashTag"), F.col(f"{delivery}.day").alias("createdDay"), F.lit(change).cast("long").alias("change")))
+
+    return posts.filter(~F.col("first").eqNullSafe(F.col("known"))).select(
+        F.inline(F.concat(counted("first", 1), counted("known", -1))))
 
 
 def _summed_changes(log: DataFrame) -> DataFrame:
@@ -174,12 +178,7 @@ def start_daily_hashtag_counts(lines: DataFrame, table_path: str, checkpoint_pat
     earlier than the one counted takes that one's tags off again.
     """
     accepted = parse_post_lines(lines).filter(F.col("reason").isNull())
-    on_time = F.col("received_at") <= F.col("createdAt") + F.make_dt_interval(hours=F.lit(LATENESS_LIMIT_HOURS))
-    slim = accepted.select("statusID", F.unix_micros("received_at").alias("received_at"), "file_name", "line_no",
-                           local_day(F.col("createdAt")).alias("day"),
-                           F.when(on_time, distinct_lower_tags()).otherwise(F.array().cast("array<string>")).alias("tags"))
-    changes = slim.groupBy("statusID").applyInPandasWithState(
-        _tag_changes, TAG_CHANGE_SCHEMA, _FIRST_STATE, "update", GroupStateTimeout.NoTimeout)
+    changes = _tag_changes(accepted)
     log = batch_log_writer(table_path, _summed_changes)
     q = (changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: log(_summed_changes(batch), n))
          .option("checkpointLocation", checkpoint_path).trigger(**(trigger or DEFAULT_TRIGGER)).start())
