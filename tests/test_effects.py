@@ -41,3 +41,15 @@ def test_posts_without_tags_values_or_rows(spark):
     assert {(r.hashTag, r.posts, round(r.factor, 9)) for r in same} == {("a", 1, 1.0), ("b", 1, 1.0)}
     with pytest.raises(ValueError):
         additive_effects(spark.createDataFrame([], "parts array<string>, value double"), "true", 0)
+
+
+def test_effects_of_all_parts_equal_least_squares(spark):
+    random = np.random.default_rng(3)
+    rows = [([f"@{random.integers(0, 6)}"] + [f"#{t}" for t in range(4) if random.random() < 0.4], float(random.normal(3))) for _ in range(80)]
+    names = sorted({p for parts, _ in rows for p in parts})
+    seen = np.array([[1.0] + [p in parts for p in names] for parts, _ in rows])
+    held = np.sqrt(2.0) * np.eye(seen.shape[1])[1:]
+    best = np.linalg.lstsq(np.vstack([seen, held]), np.append([v for _, v in rows], np.zeros(len(held))), rcond=None)[0]
+    found = additive_effects(spark.createDataFrame(rows, "parts array<string>, value double"), "left(part, 1) = '@'", 2.0)
+    assert {r.part: (r.n, pytest.approx(r.effect, abs=1e-8)) for r in found.collect()} == {
+        p: (seen[:, i + 1].sum(), best[i + 1]) for i, p in enumerate(names)}
