@@ -110,31 +110,36 @@ def read_reject_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 FIRST_DELIVERY_SCHEMA = StructType([
     StructField("statusID", LongType()), StructField("received_at", TimestampType()),
+    StructField("file_name", StringType()), StructField("line_no", LongType()),
     StructField("createdAt", TimestampType()), StructField("hashTags", ArrayType(StringType()))])
 
 
+def _first_per_post(deliveries: DataFrame) -> DataFrame:
+    first = F.min(F.struct("received_at", "file_name", "line_no", "createdAt", "hashTags")).alias("first")
+    return deliveries.groupBy("statusID").agg(first).select("statusID", "first.*")
+
+
 def start_first_deliveries(lines: DataFrame, table_path: str, checkpoint_path: str,
                            trigger: dict | None = None) -> list[StreamingQuery]:
     """The tags of every post as its first accepted delivery gives them.
 
     First means the smallest (received_at, file_name, line_no), in whatever order the lines
     are read: a delivery that is read late but arrived earlier replaces the stored one.
-    There is no watermark, so a collector's backlog counts however old it is.  The state
-    holds one small row per post; sessions from ``build_session`` keep it in the RocksDB
-    state store (on local disk, checkpointed) rather than in executor memory.
+    There is no watermark, so a collector's backlog counts however old it is.  Each micro-batch
+    stores the first of its own deliveries of a post, and the smallest of those over all
+    micro-batches is the post's first; so nothing is held in memory between micro-batches.
     """
     accepted = parse_post_lines(lines).filter(F.col("reason").isNull())
-    firsts = accepted.groupBy("statusID").agg(F.min(F.struct(
-        "received_at", "file_name", "line_no", "createdAt", "hashTags")).alias("first"))
-    q = (firsts.select("statusID", "first.received_at", "first.createdAt", "first.hashTags")
-         .writeStream.outputMode("update")
-         .foreachBatch(batch_log_writer(table_path, lambda log: latest_per_key(log, ["statusID"])))
+    deliveries = accepted.select(*[f.name for f in FIRST_DELIVERY_SCHEMA.fields])
+    log = batch_log_writer(table_path, _first_per_post)
+    q = (deliveries.writeStream.foreachBatch(lambda batch, n: log(_first_per_post(batch), n))
          .option("checkpointLocation", checkpoint_path).trigger(**(trigger or DEFAULT_TRIGGER)).start())
     return [q]
 
 
 def read_first_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
-    return latest_per_key(read_batch_log(spark, table_path, FIRST_DELIVERY_SCHEMA), ["statusID"])
+    firsts = _first_per_post(read_batch_log(spark, table_path, FIRST_DELIVERY_SCHEMA))
+    return firsts.select("statusID", "received_at", "createdAt", "hashTags")
 
 
 TAG_CHANGE_SCHEMA = StructType([StructField("hashTag", StringType()), StructField("createdDay", DateType()),

@@ -77,6 +77,16 @@ def test_top_hashtags_count_each_post_once(spark, scratch):
                    (5, "Y", 1)]
 
 
+def test_first_deliveries_hold_nothing_in_memory(spark, scratch):
+    """Posts are remembered in the stored table, so the job's memory does not grow with the feed."""
+    land(spark, f"{scratch}/landing", enumerate(CHUNKS))
+    queries = jobs.start_first_deliveries(
+        jobs.feed_stream(spark, f"{scratch}/landing/*", 1), f"{scratch}/c", f"{scratch}/ck")
+    jobs.run_to_end(queries)
+    assert [len(p.stateOperators) for q in queries for p in q.recentProgress if p.numInputRows] == [0, 0, 0]
+    assert jobs.read_first_deliveries(spark, f"{scratch}/c").count() == 4
+
+
 def test_tags_come_from_the_first_delivery(spark, scratch):
     """Re-deliveries with other tags, in one micro-batch and read four days out of order."""
     at = lambda hours: T0 + dt.timedelta(hours=hours)
