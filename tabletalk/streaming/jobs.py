@@ -31,7 +31,7 @@ from tabletalk.operators.posts import distinct_lower_tags
 from tabletalk.operators.ranking import count_order, top_k, top_k_ranked
 from tabletalk.schemas import FEED_LINE_SCHEMA, POST_DERIVED_SCHEMA, REJECT_SCHEMA
 from tabletalk.sources.feeds import parse_post_lines, rejected_post_lines, valid_posts
-from tabletalk.streaming.sinks import batch_log_writer, latest_per_key, read_batch_log
+from tabletalk.streaming.sinks import batch_log_writer, read_batch_log
 
 # A post first delivered later than this after its own time is not counted by the daily series.
 LATENESS_LIMIT_HOURS = 48
@@ -75,37 +75,46 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(path)
+    return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*REJECT_SCHEMA.names)
+
+
+REJECT_COUNT_SCHEMA = StructType([StructField("arrival_hour", TimestampType()),
+                                  StructField("reason", StringType()), StructField("lines", LongType())])
+
+
+def _summed_rejects(log: DataFrame) -> DataFrame:
+    return log.groupBy("arrival_hour", "reason").agg(F.sum("lines").alias("lines"))
 
 
 def start_reject_counts(lines: DataFrame, quarantine_path: str, counts_path: str, checkpoint_path: str,
                         trigger: dict | None = None) -> list[StreamingQuery]:
     """Quarantine the rejected lines and count them per arrival hour and reason.
 
-    Hours stay open, so lines of a collector's backlog count too; the state is one row per
-    hour and reason.
+    Every line is parsed once.  Each micro-batch stores its rejected lines and their counts,
+    replacing what an interrupted attempt at it left; an hour's count is the sum over all
+    micro-batches, so lines of a collector's backlog count too.
     """
-    parsed = parse_post_lines(lines)
-    trig = trigger or DEFAULT_TRIGGER
-    quarantine = (rejected_post_lines(parsed).writeStream.format("parquet")
-                  .option("checkpointLocation", f"{checkpoint_path}/quarantine").trigger(**trig)
-                  .start(quarantine_path))
-    counts = (parsed.filter(F.col("reason").isNotNull())
-              .groupBy(F.window("received_at", "1 hour"), "reason")
-              .agg(F.count(F.lit(1)).alias("lines"))
-              .select(F.col("window.start").alias("arrival_hour"), "reason", "lines"))
-    writer = batch_log_writer(counts_path, lambda log: latest_per_key(log, ["arrival_hour", "reason"]))
-    counter = (counts.writeStream.outputMode("update").foreachBatch(writer)
-               .option("checkpointLocation", f"{checkpoint_path}/counts").trigger(**trig).start())
-    return [quarantine, counter]
-
-
-REJECT_COUNT_SCHEMA = StructType([StructField("arrival_hour", TimestampType()),
-                                  StructField("reason", StringType()), StructField("lines", LongType())])
+    rejected = parse_post_lines(lines).filter(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "received_at", "line", "reason")
+    log = batch_log_writer(counts_path, _summed_rejects)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rejected_post_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            hours = batch.select(F.window("received_at", "1 hour").start.alias("arrival_hour"), "reason",
+                                 F.lit(1).cast("long").alias("lines"))
+            log(_summed_rejects(hours), batch_id)
+        finally:
+            batch.unpersist()
+
+    q = (rejected.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path)
+         .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+    return [q]
 
 
 def read_reject_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return latest_per_key(read_batch_log(spark, counts_path, REJECT_COUNT_SCHEMA), ["arrival_hour", "reason"])
+    return _summed_rejects(read_batch_log(spark, counts_path, REJECT_COUNT_SCHEMA))
 
 
 FIRST_DELIVERY_SCHEMA = StructType([

@@ -2,7 +2,7 @@
 
 Each micro-batch stores its rows under ``<table>/batch_id=<n>``, replacing that folder, so a
 micro-batch that is replayed after a failure rewrites the same folder instead of appending
-twice.  How the rows of several batches combine is up to the job: the latest row of every key,
+twice.  How the rows of several batches combine is up to the job: the first row of every key,
 or the sum of changes.  Every so many batches the writer combines all of them into a snapshot
 (``<table>-snapshot``, published in one step).  Readers take the snapshot and only the batches
 after it, so reading does not slow down with age; folders up to the snapshot's batch may be
@@ -54,10 +54,3 @@ def read_batch_log(spark: SparkSession, table_path: str, schema: StructType) ->
         return log
     through = snapshot.agg(F.max("batch_id")).first()[0]
     return log if through is None else snapshot.select(*log.columns).union(log.filter(F.col("batch_id") > through))
-
-
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest batch id for every key (``batch_id`` dropped)."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -120,6 +120,18 @@ def test_reject_counts_per_hour(spark, scratch):
     assert got == {(T0, "malformed_json", 1), (T0 + dt.timedelta(days=5), "malformed_json", 1)}
 
 
+def test_rejects_are_found_in_one_pass(spark, scratch):
+    """The quarantine and the counts come from one reading of the feed."""
+    land(spark, f"{scratch}/landing", enumerate(CHUNKS))
+    queries = jobs.start_reject_counts(
+        jobs.feed_stream(spark, f"{scratch}/landing/*", 1), f"{scratch}/q", f"{scratch}/c", f"{scratch}/ck")
+    jobs.run_to_end(queries)
+    assert sum(p.numInputRows for q in queries for p in q.recentProgress) == sum(map(len, CHUNKS))
+    rejects = jobs.read_quarantine(spark, f"{scratch}/q")
+    assert sorted(tuple(r) for r in rejects.collect()) == [
+        ("post", "a", 3, '{"statusID": 3, truncated', "malformed_json"), ("post", "c", 2, "", "malformed_json")]
+
+
 def stop_after_first_batch(queries):
     deadline = time.time() + 60
     while time.time() < deadline and not all(q.lastProgress or not q.isActive for q in queries):
