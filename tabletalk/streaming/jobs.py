@@ -9,8 +9,8 @@ micro-batches, and stops.  Starting the same job again with the same
 checkpoint resumes after the last committed micro-batch.
 
 Jobs:
-    ingest      valid posts -> Parquet table partitioned by createdDay (file
-                sink, exactly once); rejected lines -> quarantine table
+    ingest      valid posts -> Parquet table partitioned by createdDay;
+                rejected lines -> quarantine table (both exactly once)
     rejects     quarantine table, plus rejected lines per arrival hour and reason
     daily tags  posts per (lower-cased tag, UTC day); each post through its first
                 delivery, dropped if that came over 48 hours after the post's time
@@ -56,17 +56,24 @@ def start_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkp
                  trigger: dict | None = None) -> list[StreamingQuery]:
     """Valid posts to a table partitioned by createdDay; rejected lines to a quarantine.
 
-    Both are file sinks: each commits a micro-batch's files in its own log, so
-    readers of the folders see every line exactly once even across restarts.
+    Every line is parsed once.  Each micro-batch stores its posts and its rejected lines in folders
+    of its own, replacing what an interrupted attempt at it left, so both hold every line
+    exactly once even across restarts.
     """
     parsed = parse_post_lines(lines)
-    trig = trigger or DEFAULT_TRIGGER
-    posts = (valid_posts(parsed).writeStream.format("parquet").partitionBy("createdDay")
-             .option("checkpointLocation", f"{checkpoint_path}/posts").trigger(**trig).start(table_path))
-    rejects = (rejected_post_lines(parsed).writeStream.format("parquet")
-               .option("checkpointLocation", f"{checkpoint_path}/quarantine").trigger(**trig)
-               .start(quarantine_path))
-    return [posts, rejects]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            (valid_posts(batch).write.mode("overwrite").partitionBy("createdDay")
+             .parquet(f"{table_path}/batch_id={batch_id}"))
+            rejected_post_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    q = (parsed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path)
+         .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+    return [q]
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
