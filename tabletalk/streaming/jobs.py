@@ -31,7 +31,7 @@ from tabletalk.operators.posts import distinct_lower_tags
 from tabletalk.operators.ranking import count_order, top_k, top_k_ranked
 from tabletalk.schemas import FEED_LINE_SCHEMA, POST_DERIVED_SCHEMA, REJECT_SCHEMA
 from tabletalk.sources.feeds import parse_post_lines, rejected_post_lines, valid_posts
-from tabletalk.streaming.sinks import batch_log_writer, read_batch_log
+from tabletalk.streaming.sinks import batch_log_writer, path_exists, read_batch_log
 
 # A post first delivered later than this after its own time is not counted by the daily series.
 LATENESS_LIMIT_HOURS = 48
@@ -61,6 +61,8 @@ def start_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkp
     exactly once even across restarts.
     """
     parsed = parse_post_lines(lines)
+    # Only the quarantine keeps a line's text; without the others the micro-batch takes half the memory.
+    parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -76,13 +78,19 @@ def start_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkp
     return [q]
 
 
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all micro-batches (none before the first)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    cols = [f.name for f in POST_DERIVED_SCHEMA.fields]
-    return spark.read.schema(POST_DERIVED_SCHEMA).parquet(table_path).select(*cols)
+    return _read_batches(spark, table_path, POST_DERIVED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*REJECT_SCHEMA.names)
+    return _read_batches(spark, path, REJECT_SCHEMA)
 
 
 REJECT_COUNT_SCHEMA = StructType([StructField("arrival_hour", TimestampType()),

@@ -6,6 +6,7 @@ a broken line, and tags in several cases.
 
 import datetime as dt
 import json
+import os
 import random
 import time
 from collections import Counter
@@ -64,6 +65,27 @@ def test_ingest_and_quarantine(spark, scratch):
         ("a", "malformed_json"), ("c", "malformed_json")]
 
 
+def test_ingest_reads_the_feed_once(spark, scratch):
+    """The posts and the quarantine come from one reading and one parse of the feed."""
+    land(spark, f"{scratch}/landing", enumerate(CHUNKS))
+    queries = jobs.start_ingest(jobs.feed_stream(spark, f"{scratch}/landing/*", 1), f"{scratch}/posts",
+                                f"{scratch}/q", f"{scratch}/ck")
+    jobs.run_to_end(queries)
+    assert sum(p.numInputRows for q in queries for p in q.recentProgress) == sum(map(len, CHUNKS))
+    assert jobs.read_ingested(spark, f"{scratch}/posts").count() == 6
+    rejects = jobs.read_quarantine(spark, f"{scratch}/q")
+    assert sorted(tuple(r) for r in rejects.collect()) == [
+        ("post", "a", 3, '{"statusID": 3, truncated', "malformed_json"), ("post", "c", 2, "", "malformed_json")]
+
+
+def test_ingest_before_anything_has_landed(spark, scratch):
+    os.mkdir(f"{scratch}/landing")
+    jobs.run_to_end(jobs.start_ingest(jobs.feed_stream(spark, f"{scratch}/landing"), f"{scratch}/posts",
+                                      f"{scratch}/q", f"{scratch}/ck"))
+    assert jobs.read_ingested(spark, f"{scratch}/posts").count() == 0
+    assert jobs.read_quarantine(spark, f"{scratch}/q").count() == 0
+
+
 def test_daily_counts_dedupe_and_lateness(spark, scratch):
     run_twice(spark, scratch, lambda s: jobs.start_daily_hashtag_counts(s, f"{scratch}/c", f"{scratch}/ck"))
     got = {tuple(r) for r in jobs.read_daily_hashtag_counts(spark, f"{scratch}/c").collect()}
